@@ -174,7 +174,8 @@ def scan_lenient_csv(spark: SparkSession, path: str, columns: Sequence[str]) ->
     Handles a byte-order mark, CRLF line ends, doubled quotes and quoted
     newlines (so each file is read whole, in one task per file), short rows
     (missing cells become empty) and long rows (extra cells are ignored).
-    Rows whose cells are all empty are dropped; rows keep file order.
+    Rows whose cells are all empty are dropped; rows keep file order. A
+    line break inside a quoted cell comes back as LF whatever its ending.
     """
     from hindcast.functions.columns import unicode_trim
 
