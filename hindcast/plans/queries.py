@@ -175,8 +175,8 @@ def worst_forecasts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
 def pairwise_sign_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sign test per horizon and provider pair.
 
-    The provider list is read from the registry together with the feed's
-    distinct providers: a few names, bounded by the providers configured.
+    The provider names are the feed's distinct providers, a handful bounded
+    by the provider registry; only those names reach the driver.
     """
     t = Tables(spark, tables_dir)
     names = [r.provider for r in t.forecast_feed.select("provider").distinct().collect()]
@@ -331,9 +331,11 @@ def _outcomes(spark: SparkSession, tables_dir: str, horizons) -> DataFrame:
 
 
 def collect_forecasts(spark: SparkSession, tables_dir: str, horizons=pl.DEFAULT_HORIZONS) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    if not pl.has_records(t.provider_payloads, t.provider_registry, horizons):
+        raise ValueError("no forecast record from any provider")
     out = _outcomes(spark, tables_dir, horizons).filter(F.col("reason").isNull())
-    out = out.select("payload_id", "location_id", "provider", "run_date", "target_date", "horizon_days", "tmax_c")
-    return hi.require_rows(out, "forecast record from any provider")
+    return out.select("payload_id", "location_id", "provider", "run_date", "target_date", "horizon_days", "tmax_c")
 
 
 def forecast_rejects(spark: SparkSession, tables_dir: str, horizons=pl.DEFAULT_HORIZONS) -> DataFrame:
