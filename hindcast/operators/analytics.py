@@ -345,20 +345,26 @@ def mae_bootstrap_interval(
 ) -> DataFrame:
     """Bootstrap intervals of MAE and rank stability, per horizon.
 
-    A Poisson bootstrap over contests: in replicate b every contest gets a
-    weight drawn from Poisson(1) by hashing its key with b and the seed, so
-    all providers of a contest are resampled together and a lost task
-    recomputes the same weights. Each replicate's weighted MAE is combined
-    map-side to one row per (horizon, provider, replicate); the providers
-    are then ranked within each replicate.
+    A Poisson block bootstrap: a block is one location and target month, so
+    errors that are correlated in time are resampled together, and all
+    providers of a block share its weight. Errors are first summed per
+    (horizon, provider, block), a map-side combined aggregate many times
+    smaller than the rows; only those sums are replicated. In replicate b a
+    block's weight is drawn from Poisson(1) by hashing the block with b and
+    the seed, so a lost task recomputes the same weights. Providers are then
+    ranked within each replicate.
     """
-    rows = detailed.filter(F.col("abs_error_c").isNotNull()).select(*CONTEST, "provider", "abs_error_c")
-    rep = rows.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-    h = F.xxhash64(F.col(LOC), F.col("horizon_days"), F.col("target_date"), F.col("replicate"), F.lit(seed))
+    rows = detailed.filter(F.col("abs_error_c").isNotNull())
+    month = F.trunc("target_date", "month")
+    blocks = rows.groupBy("horizon_days", "provider", LOC, month.alias("block_month")).agg(
+        F.sum("abs_error_c").alias("err_sum"), F.count(F.lit(1)).alias("n")
+    )
+    rep = blocks.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
+    h = F.xxhash64(F.col(LOC), F.col("horizon_days"), F.col("block_month"), F.col("replicate"), F.lit(seed))
     u = (F.pmod(h, F.lit(1 << 53)).cast("double")) / float(1 << 53)
     rep = rep.withColumn("w", _poisson1(u))
     per_rep = rep.groupBy("horizon_days", "provider", "replicate").agg(
-        F.try_divide(F.sum(F.col("w") * F.col("abs_error_c")), F.sum("w")).alias("rep_mae")
+        F.try_divide(F.sum(F.col("w") * F.col("err_sum")), F.sum(F.col("w") * F.col("n"))).alias("rep_mae")
     )
     w = Window.partitionBy("horizon_days", "replicate").orderBy(F.asc_nulls_last("rep_mae"), F.asc("provider"))
     ranked = per_rep.withColumn("rep_rank", F.row_number().over(w))
@@ -369,8 +375,8 @@ def mae_bootstrap_interval(
         F.avg(F.col("rep_rank").cast("double")).alias("mean_rank"),
         F.avg(F.when(F.col("rep_rank") == 1, 1.0).otherwise(0.0)).alias("rank1_share"),
     )
-    full = rows.groupBy("horizon_days", "provider").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("abs_error_c").alias("mae_c")
+    full = blocks.groupBy("horizon_days", "provider").agg(
+        F.sum("n").alias("n"), (F.sum("err_sum") / F.sum("n")).alias("mae_c")
     )
     out = full.join(boot, ["horizon_days", "provider"], "left")
     out = rank_providers(out, ("horizon_days",))

@@ -53,12 +53,15 @@ def upsert_last_wins(
     batch: DataFrame,
     key: Sequence[str],
     order: str | None = "ingest_seq",
+    batch_first: bool = True,
 ) -> DataFrame:
     """Append ``batch`` to ``history`` and keep the last row per key.
 
-    A batch row always replaces a history row of the same key; within one
-    side the highest ``order`` wins. Rows are replaced whole and never
-    deleted, and replaying the same batch gives the same history.
+    With ``batch_first`` a batch row always replaces a history row of the
+    same key and the highest ``order`` wins within one side; without it the
+    highest ``order`` wins across both, so replaying an older batch never
+    undoes a later arrival. Rows are replaced whole and never deleted, and
+    replaying the same batch gives the same history.
     """
     missing = [k for k in key if k not in batch.columns]
     if missing:
@@ -73,6 +76,8 @@ def upsert_last_wins(
     for p in parts[1:]:
         combined = combined.unionByName(p, allowMissingColumns=True)
     if order is not None and order in combined.columns:
+        if not batch_first:
+            return latest_per_key(combined.drop("_side"), key, order)
         rank = F.struct(F.col("_side"), F.col(order))
     else:
         rank = F.col("_side")

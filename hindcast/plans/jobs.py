@@ -23,11 +23,17 @@ from hindcast.operators import payloads as pl
 from hindcast.operators import scoring as sc
 from hindcast.plans import queries as q
 from hindcast.schemas import ACTUALS, DETAILED, FORECAST_KEY, FORECASTS
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 from hindcast.session import job_dir
 from hindcast.sources import files as io
 
 DEFAULT_AS_OF = "2029-12-31"
+MAE_SNAPSHOT = StructType([
+    StructField("provider", StringType()),
+    StructField("evaluation_run_date", DateType()),
+    StructField("mae_c", DoubleType()),
+    StructField("observations_count", IntegerType()),
+])
 
 
 def _root(spark: SparkSession, name: str, root: str | None) -> str:
@@ -52,6 +58,8 @@ def run_evaluation(spark: SparkSession, detailed: DataFrame, root: str, as_of: s
     history = _materialize(spark, det, os.path.join(root, "detailed_history"))
     mae = sc.mae_snapshot(history, as_of)
     io.write_snapshot(mae, os.path.join(root, "mae"), as_of)
+    upsert_score_history(spark, os.path.join(root, "score_history"), io.read_snapshot(
+        spark, os.path.join(root, "mae"), as_of, MAE_SNAPSHOT).drop("snapshot_date"))
     ranking = _materialize(spark, sc.provider_ranking(history, ("horizon_days",)), os.path.join(root, "ranking"))
     io.export_sorted_csv(ranking, os.path.join(root, "ranking_csv"), ("horizon_days", "rank", "provider"))
     wins = _materialize(spark, sc.daily_wins(history), os.path.join(root, "daily_wins"))
@@ -146,6 +154,100 @@ def export_sorted_csv(spark: SparkSession, tables_dir: str, root: str | None = N
     return text.select("line_no", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in cols])
 
 
+# Ingestion jobs and score history --------------------------------------------------
+
+
+def upsert_score_history(spark: SparkSession, root: str, snapshot: DataFrame) -> DataFrame:
+    """Upsert an MAE snapshot into the score history by (provider, evaluation date).
+
+    Rows of the same key are replaced whole except ``created_at``, which
+    keeps its first insert time. The history is versioned: each upsert
+    writes a new version and the previous one stays readable until it
+    completes.
+    """
+    key = ["provider", "evaluation_run_date"]
+    now = F.current_timestamp()
+    current = io.latest_version(spark, root)
+    batch = snapshot.select("provider", "evaluation_run_date", "mae_c", "observations_count")
+    if current is None:
+        merged = batch.withColumn("created_at", now)
+    else:
+        old = spark.read.parquet(current)
+        kept = old.join(batch.select(*key), key, "left_anti")
+        created = old.select(*key, "created_at")
+        fresh = batch.join(created, key, "left").withColumn("created_at", F.coalesce("created_at", now))
+        merged = kept.unionByName(fresh)
+    return spark.read.parquet(io.write_version(merged, spark, root))
+
+
+def forecast_ingest_run(
+    spark: SparkSession,
+    payloads: DataFrame,
+    registry: DataFrame,
+    root: str,
+    as_of: str,
+    horizons=(3,),
+    database_url: str | None = None,
+) -> DataFrame:
+    """One day's forecast ingestion: records and rejects snapshots, history upsert.
+
+    Writes the rejects (payload_id, horizon_days, reason) and the records of
+    payloads run on ``as_of`` as dated snapshots, then folds the records into
+    the forecast history (a new version; last arrival wins). Raises when the
+    day yields no record at all. With a database URL the records are also
+    mirrored there, best effort. Returns the new history.
+    """
+    todays = payloads.filter(F.col("run_date") == F.lit(as_of).cast("date"))
+    if not pl.has_records(todays, registry, horizons):
+        raise ValueError(f"no forecast record for {as_of}")
+    outcomes = _materialize(spark, pl.horizon_outcomes(todays, registry, horizons),
+                            os.path.join(root, "outcomes", f"snapshot_date={as_of}"))
+    records = outcomes.filter(F.col("reason").isNull()).select(*FORECAST_KEY, "tmax_c", "ingest_seq")
+    io.write_snapshot(records, os.path.join(root, "forecast_records"), as_of)
+    io.write_snapshot(outcomes.filter(F.col("reason").isNotNull()).select("payload_id", "horizon_days", "reason"),
+                      os.path.join(root, "forecast_rejects"), as_of)
+    hist_root = os.path.join(root, "forecast_history")
+    current = io.latest_version(spark, hist_root)
+    old = spark.read.parquet(current) if current else None
+    merged = hi.upsert_last_wins(old, records, FORECAST_KEY, "ingest_seq", batch_first=False)
+    history = spark.read.parquet(io.write_version(merged, spark, hist_root))
+    if database_url:
+        from hindcast.sources.database import upsert_database
+
+        upsert_database(spark, [(records, "forecasts", list(FORECAST_KEY))], database_url)
+    return history
+
+
+def observation_ingest_run(
+    spark: SparkSession,
+    observation_feed: DataFrame,
+    root: str,
+    as_of: str,
+    database_url: str | None = None,
+) -> DataFrame:
+    """One landing's observation ingestion: dated snapshot, history upsert.
+
+    The landing of ``as_of`` keeps its trailing 30-day window with numeric
+    temperatures; it is written as the day's snapshot and folded into the
+    actuals history (latest arrival per location and day wins). A landing
+    without a usable row is an error. Returns the new history.
+    """
+    rows = landing_rows(observation_feed, as_of)
+    hi.require_rows(rows, f"usable observation in the landing of {as_of}")
+    io.write_snapshot(rows, os.path.join(root, "actuals"), as_of)
+    snap = spark.read.parquet(io.snapshot_path(os.path.join(root, "actuals"), as_of))
+    hist_root = os.path.join(root, "actuals_history")
+    current = io.latest_version(spark, hist_root)
+    old = spark.read.parquet(current) if current else None
+    merged = hi.upsert_last_wins(old, snap, ("location_id", "date"), "ingest_seq", batch_first=False)
+    history = spark.read.parquet(io.write_version(merged, spark, hist_root))
+    if database_url:
+        from hindcast.sources.database import upsert_database
+
+        upsert_database(spark, [(snap, "actuals", ["location_id", "date"])], database_url)
+    return history
+
+
 # Daily cycle --------------------------------------------------------------------
 
 
@@ -216,6 +318,8 @@ def daily_cycle(
         actuals = spark.read.parquet(io.snapshot_path(act_root, as_of))
         det = sc.abs_error(sc.match_actuals(fh, actuals))
         io.write_snapshot(sc.mae_snapshot(det, as_of), mae_root, as_of)
+        snap = io.read_snapshot(spark, mae_root, as_of, MAE_SNAPSHOT).drop("snapshot_date")
+        upsert_score_history(spark, os.path.join(root, "score_history"), snap)
         _mark(spark, root, as_of, "evaluation")
 
     schema = "provider string, evaluation_run_date date, mae_c double, observations_count int"
@@ -320,29 +424,36 @@ def leaderboard_history(
     root: str | None = None,
     resume: bool = False,
 ) -> DataFrame:
-    """Every day's leaderboard, written as one partition per evaluation day.
+    """Every day's leaderboard, stored as one partition per evaluation month.
 
-    A rerun replaces the days it computes; with ``resume`` only days after
-    the last written day are computed.
+    Each day's snapshot lives in its month's partition, so the store holds
+    a few dozen files rather than one folder per day. A rerun replaces the
+    months it computes; with ``resume`` only the last stored month (which
+    may be partial) and later months are computed.
     """
     root = _root(spark, "leaderboard_history", root)
     out_path = os.path.join(root, "leaderboards")
     first = start
     if resume:
-        done = [n.split("=", 1)[1] for n in io.list_dir(spark, out_path) if n.startswith("evaluation_date=")]
+        done = [n.split("=", 1)[1] for n in io.list_dir(spark, out_path) if n.startswith("evaluation_month=")]
         if done:
-            first = (date.fromisoformat(max(done)) + timedelta(days=1)).isoformat()
+            first = max(first, max(done))
     t = q.Tables(spark, tables_dir)
     if first <= end:
         frame = leaderboard_history_frame(t.forecast_feed, t.observation_feed, start, end)
         frame = frame.filter(F.col("evaluation_date") >= F.lit(first).cast("date"))
+        frame = frame.withColumn("evaluation_month", F.trunc("evaluation_date", "month"))
         (
-            frame.write.mode("overwrite")
+            frame.repartition("evaluation_month")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("evaluation_date")
+            .partitionBy("evaluation_month")
             .parquet(out_path)
         )
-    schema = "horizon_days int, provider string, rank int, observations_count bigint, mae_c double, evaluation_date date"
+    schema = (
+        "evaluation_date date, horizon_days int, provider string, rank int, observations_count bigint, "
+        "mae_c double, evaluation_month date"
+    )
     back = spark.read.schema(schema).parquet(out_path)
     return back.select("evaluation_date", "horizon_days", "provider", "rank", "observations_count", "mae_c")
 

@@ -71,12 +71,35 @@ def scan_snapshots(spark: SparkSession, root: str, schema: StructType) -> DataFr
     full = StructType(list(schema.fields) + [StructType.fromJson(
         {"type": "struct", "fields": [{"name": "snapshot_date", "type": "date", "nullable": True, "metadata": {}}]}
     ).fields[0]])
-    return (
-        spark.read.schema(full)
-        .option("basePath", root)
-        .option("pathGlobFilter", "*.parquet")
-        .parquet(*[f"{root.rstrip('/')}/{n}" for n in names])
-    )
+    return spark.read.schema(full).option("pathGlobFilter", "*.parquet").parquet(root)
+
+
+# Versioned tables ----------------------------------------------------------------
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """Path of the newest complete version of a table, or None."""
+    done = [n for n in io_versions(spark, root) if path_exists(spark, f"{root}/{n}/_SUCCESS")]
+    return f"{root}/{done[-1]}" if done else None
+
+
+def io_versions(spark: SparkSession, root: str) -> list[str]:
+    names = [n for n in list_dir(spark, root) if n.startswith("v=")]
+    return sorted(names, key=lambda n: int(n[2:]))
+
+
+def write_version(df: DataFrame, spark: SparkSession, root: str) -> str:
+    """Write ``df`` as the next version of a table and return its path.
+
+    A table is never overwritten in place (reading a Parquet path while
+    overwriting it loses the data); readers take the newest complete
+    version, so a failed write leaves the previous one current.
+    """
+    names = io_versions(spark, root)
+    nxt = int(names[-1][2:]) + 1 if names else 0
+    path = f"{root}/v={nxt}"
+    df.write.mode("overwrite").parquet(path)
+    return path
 
 
 # CSV ------------------------------------------------------------------------

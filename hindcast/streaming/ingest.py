@@ -134,14 +134,18 @@ def observation_stream_history(spark: SparkSession, out_root: str) -> DataFrame:
 
 FORECAST_STORE = (
     "location_id bigint, provider string, run_date date, target_date date, horizon_days int, "
-    "tmax_c double, ingest_seq bigint, day date"
+    "tmax_c double, ingest_seq bigint, day date, month date"
 )
-ACTUAL_STORE = "location_id bigint, tmax_c double, ingest_seq bigint, day date"
+ACTUAL_STORE = "location_id bigint, tmax_c double, ingest_seq bigint, day date, month date"
 DETAILED_STORE = (
     "location_id bigint, provider string, run_date date, target_date date, horizon_days int, "
     "forecast_tmax_c double, actual_tmax_c double, abs_error_c double"
 )
-TOUCHED = "location_id bigint, day date"
+TOUCHED = "location_id bigint, day date, month date"
+# Running sums behind the leaderboard; decimals keep repeated additions and
+# subtractions exact.
+SUMS = "horizon_days int, provider string, n bigint, nn bigint, sum_abs decimal(38,18), sum_signed decimal(38,18)"
+LEADERBOARD = "horizon_days int, rank int, provider string, observations_count bigint, mae_c double, bias_c double"
 
 
 def _feed_union(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
@@ -159,14 +163,46 @@ def _feed_union(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
     return f.unionByName(o)
 
 
-def _store(spark: SparkSession, root: str, part: str, schema: str, touched: DataFrame) -> DataFrame:
-    """Rows of a store on the touched (location, day) pairs.
+def _month(day: str = "day"):
+    return F.trunc(F.col(day), "month")
 
-    Stores are partitioned by day, so the semi join's day filter prunes the
-    folders read.
+
+def _in_months(spark: SparkSession, root: str, part: str, schema: str, months: list) -> DataFrame:
+    """Rows of a batch-partitioned output in the given months only.
+
+    Outputs are partitioned by batch and month, and the month list is a
+    literal, so partition pruning skips every other folder.
     """
     rows = _read_batches(spark, root, part, schema)
-    return rows.join(touched, ["location_id", "day"], "left_semi")
+    return rows.filter(F.col("month").isin(*months)) if months else rows.limit(0)
+
+
+def _sums(det: DataFrame, sign: int) -> DataFrame:
+    diff = F.col("forecast_tmax_c") - F.col("actual_tmax_c")
+    dec = "decimal(38,18)"
+    return det.groupBy("horizon_days", "provider").agg(
+        (F.count(F.lit(1)) * sign).alias("n"),
+        (F.count(diff) * sign).alias("nn"),
+        (F.coalesce(F.sum(F.abs(diff).cast(dec)), F.lit(0).cast(dec)) * sign).cast(dec).alias("sum_abs"),
+        (F.coalesce(F.sum(diff.cast(dec)), F.lit(0).cast(dec)) * sign).cast(dec).alias("sum_signed"),
+    )
+
+
+def leaderboard_from_sums(sums: DataFrame) -> DataFrame:
+    """Rank providers per horizon from their running sums."""
+    live = sums.filter(F.col("n") > 0)
+    mae = F.when(F.col("nn") > 0, F.col("sum_abs").cast("double") / F.col("nn"))
+    bias = F.when(F.col("nn") > 0, F.col("sum_signed").cast("double") / F.col("nn"))
+    stats = live.select(
+        "horizon_days", "provider", F.col("n").alias("observations_count"), mae.alias("mae_c"), bias.alias("bias_c")
+    )
+    return sc.rank_providers(stats, ("horizon_days",)).select(*[c.split()[0] for c in LEADERBOARD.split(", ")])
+
+
+def _latest_before(spark: SparkSession, root: str, part: str, batch_id: int) -> str | None:
+    ids = [int(n.split("=", 1)[1]) for n in io.list_dir(spark, os.path.join(root, part)) if n.startswith("batch_id=")]
+    ids = [i for i in ids if i < batch_id]
+    return _batch_path(root, part, max(ids)) if ids else None
 
 
 def evaluation_stream(
@@ -179,73 +215,127 @@ def evaluation_stream(
 ) -> StreamingQuery:
     """Score forecasts as observations arrive and rescore after revisions.
 
-    A batch stores its raw forecast rows and accepted observation rows by
-    day, then recomputes every (location, day) it touched from the full
-    stores and writes those groups' detailed rows under its batch id. The
-    detailed history keeps, per group, the rows of the latest batch that
-    touched it, so a revision never leaves a stale score. The leaderboard
-    is refreshed after each batch.
+    A batch stores its forecast rows and accepted observation rows by month,
+    then recomputes every (location, day) it touched from the stores of the
+    months it touched and writes those groups' detailed rows under its
+    batch id. The detailed history keeps, per group, the rows of the latest
+    batch that touched it, so a revision never leaves a stale score.
+
+    The leaderboard is maintained from running sums per horizon and
+    provider: a batch adds the sums of its recomputed groups and subtracts
+    the sums those groups had before, so a batch costs what it touched, not
+    the whole history. Each state is written under its batch id from the
+    previous state, so a replayed batch writes the same state again.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        f = batch.filter(F.col("kind") == "f").select(
-            "location_id", "provider", "run_date", "target_date", "horizon_days",
-            F.col("value").alias("tmax_c"), "ingest_seq", F.col("target_date").alias("day"),
-        )
-        o = hi.accepted_observations(
-            batch.filter(F.col("kind") == "o").select(
-                "ingest_seq", "location_id", "time", F.col("value").alias("tmax"), "landed_on"
+        batch.persist()
+        try:
+            f = batch.filter(F.col("kind") == "f").select(
+                "location_id", "provider", "run_date", "target_date", "horizon_days",
+                F.col("value").alias("tmax_c"), "ingest_seq", F.col("target_date").alias("day"),
+                _month("target_date").alias("month"),
             )
-        ).select("location_id", "tmax_c", "ingest_seq", F.col("date").alias("day"))
-        f.write.mode("overwrite").partitionBy("day").parquet(_batch_path(out_root, "forecast_store", batch_id))
-        o.write.mode("overwrite").partitionBy("day").parquet(_batch_path(out_root, "actual_store", batch_id))
-        touched = f.select("location_id", "day").union(o.select("location_id", "day")).distinct()
-        touched.write.mode("overwrite").parquet(_batch_path(out_root, "touched", batch_id))
+            o = hi.accepted_observations(
+                batch.filter(F.col("kind") == "o").select(
+                    "ingest_seq", "location_id", "time", F.col("value").alias("tmax"), "landed_on"
+                )
+            ).select("location_id", "tmax_c", "ingest_seq", F.col("date").alias("day"), _month("date").alias("month"))
+            for df, part in ((f, "forecast_store"), (o, "actual_store")):
+                df.repartition("month").write.mode("overwrite").partitionBy("month").parquet(
+                    _batch_path(out_root, part, batch_id)
+                )
+            touched = f.select("location_id", "day", "month").union(o.select("location_id", "day", "month")).distinct()
+            touched.write.mode("overwrite").parquet(_batch_path(out_root, "touched", batch_id))
+        finally:
+            batch.unpersist()
         touched = s.read.parquet(_batch_path(out_root, "touched", batch_id))
+        # The months of one batch: a handful of dates, bounded by the span it covers.
+        months = [r.month for r in touched.select("month").distinct().collect()]
+        keys = touched.select("location_id", "day")
         fh = hi.latest_per_key(
-            _store(s, out_root, "forecast_store", FORECAST_STORE, touched).drop("day"),
+            _in_months(s, out_root, "forecast_store", FORECAST_STORE, months)
+            .join(keys, ["location_id", "day"], "left_semi")
+            .drop("day", "month"),
             ("location_id", "provider", "run_date", "target_date", "horizon_days"),
             "ingest_seq",
         )
         ah = hi.latest_per_key(
-            _store(s, out_root, "actual_store", ACTUAL_STORE, touched).withColumnRenamed("day", "date"),
+            _in_months(s, out_root, "actual_store", ACTUAL_STORE, months)
+            .join(keys, ["location_id", "day"], "left_semi")
+            .select("location_id", F.col("day").alias("date"), "tmax_c", "ingest_seq"),
             ("location_id", "date"),
             "ingest_seq",
         )
-        det = sc.abs_error(sc.match_actuals(fh, ah))
-        det.write.mode("overwrite").parquet(_batch_path(out_root, "detailed", batch_id))
-        board = sc.provider_ranking(evaluation_stream_detailed(s, out_root), ("horizon_days",))
-        board.write.mode("overwrite").parquet(_batch_path(out_root, "leaderboard", batch_id))
+        det = sc.abs_error(sc.match_actuals(fh, ah)).withColumn("month", _month("target_date"))
+        det.repartition("month").write.mode("overwrite").partitionBy("month").parquet(
+            _batch_path(out_root, "detailed", batch_id)
+        )
+        new = s.read.parquet(_batch_path(out_root, "detailed", batch_id))
+        prev = _current_detailed(s, out_root, months, before=batch_id).join(
+            keys.withColumnRenamed("day", "target_date"), ["location_id", "target_date"], "left_semi"
+        )
+        parts = [_sums(new, 1), _sums(prev, -1)]
+        last_state = _latest_before(s, out_root, "sums", batch_id)
+        if last_state:
+            parts.append(s.read.schema(SUMS).parquet(last_state))
+        state = parts[0]
+        for p in parts[1:]:
+            state = state.unionByName(p)
+        state = state.groupBy("horizon_days", "provider").agg(
+            F.sum("n").alias("n"), F.sum("nn").alias("nn"),
+            F.sum("sum_abs").cast("decimal(38,18)").alias("sum_abs"),
+            F.sum("sum_signed").cast("decimal(38,18)").alias("sum_signed"),
+        )
+        state.coalesce(1).write.mode("overwrite").parquet(_batch_path(out_root, "sums", batch_id))
+        board = leaderboard_from_sums(s.read.schema(SUMS).parquet(_batch_path(out_root, "sums", batch_id)))
+        board.coalesce(1).write.mode("overwrite").parquet(_batch_path(out_root, "leaderboard", batch_id))
 
     fs = _stream(spark, forecast_dir, FORECAST_FEED, max_files_per_trigger)
     obs = _stream(spark, observation_dir, OBSERVATION_FEED, max_files_per_trigger)
     return _start(_feed_union(fs, obs), per_batch, checkpoint, "evaluation")
 
 
-def evaluation_stream_detailed(spark: SparkSession, out_root: str) -> DataFrame:
-    """The detailed history: per (location, day), the latest recompute's rows."""
+def _current_detailed(spark: SparkSession, out_root: str, months: list | None = None, before: int | None = None):
+    """Per (location, day), the rows of the latest batch that recomputed it.
+
+    ``months`` restricts the read to those month partitions and ``before``
+    to batches before a given one.
+    """
     det_path = os.path.join(out_root, "detailed")
     touched_path = os.path.join(out_root, "touched")
     if not any(n.startswith("batch_id=") for n in io.list_dir(spark, det_path)):
         return spark.createDataFrame([], DETAILED_STORE)
-    det = spark.read.schema(DETAILED_STORE + ", batch_id bigint").option("basePath", det_path).parquet(det_path)
+    det = spark.read.schema(DETAILED_STORE + ", batch_id bigint, month date").option("basePath", det_path).parquet(det_path)
     touched = spark.read.schema(TOUCHED + ", batch_id bigint").option("basePath", touched_path).parquet(touched_path)
+    if months is not None:
+        if not months:
+            return spark.createDataFrame([], DETAILED_STORE)
+        det = det.filter(F.col("month").isin(*months))
+        touched = touched.filter(F.col("month").isin(*months))
+    if before is not None:
+        det = det.filter(F.col("batch_id") < before)
+        touched = touched.filter(F.col("batch_id") < before)
     last = touched.groupBy("location_id", "day").agg(F.max("batch_id").alias("batch_id"))
     cur = det.join(
         last.withColumnRenamed("day", "target_date"), ["location_id", "target_date", "batch_id"], "left_semi"
     )
-    return cur.drop("batch_id")
+    return cur.select(*[c.split()[0] for c in DETAILED_STORE.split(", ")])
+
+
+def evaluation_stream_detailed(spark: SparkSession, out_root: str) -> DataFrame:
+    """The detailed history as of the last committed batch."""
+    return _current_detailed(spark, out_root)
 
 
 def evaluation_stream_leaderboard(spark: SparkSession, out_root: str) -> DataFrame:
     """The leaderboard written by the last committed batch."""
     path = os.path.join(out_root, "leaderboard")
     ids = [int(n.split("=", 1)[1]) for n in io.list_dir(spark, path) if n.startswith("batch_id=")]
-    schema = "horizon_days int, rank int, provider string, observations_count bigint, mae_c double, bias_c double"
     if not ids:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(_batch_path(out_root, "leaderboard", max(ids)))
+        return spark.createDataFrame([], LEADERBOARD)
+    return spark.read.schema(LEADERBOARD).parquet(_batch_path(out_root, "leaderboard", max(ids)))
 
 
 __all__ = [
@@ -256,4 +346,5 @@ __all__ = [
     "evaluation_stream",
     "evaluation_stream_detailed",
     "evaluation_stream_leaderboard",
+    "leaderboard_from_sums",
 ]

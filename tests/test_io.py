@@ -113,3 +113,37 @@ def test_daily_cycle_resumes_and_reruns(spark):
     again = sorted(jobs.daily_cycle(spark, d, root=root, resume=True).collect())
     rerun = sorted(jobs.daily_cycle(spark, d, root=root).collect())
     assert first == again == rerun and len(first) > 0
+
+
+def test_ingest_runs_fold_days_and_keep_first_insert_time(spark):
+    from hindcast.sources.tables import Tables
+
+    root = scratch()
+    t = Tables(spark, data_dir("sf0.01"))
+    h1 = jobs.forecast_ingest_run(spark, t.provider_payloads, t.provider_registry, root, "2029-06-30", (3,))
+    assert h1.count() >= 1
+    obs = jobs.observation_ingest_run(spark, t.observation_feed, root, "2029-06-30")
+    again = jobs.observation_ingest_run(spark, t.observation_feed, root, "2029-06-30")
+    assert sorted(obs.collect()) == sorted(again.collect())
+    with pytest.raises(ValueError):
+        jobs.forecast_ingest_run(spark, t.provider_payloads, t.provider_registry, root, "1999-01-01", (3,))
+    snap = spark.createDataFrame([("p", dt.date(2030, 1, 1), 1.0, 3)],
+                                 "provider string, evaluation_run_date date, mae_c double, observations_count int")
+    first = jobs.upsert_score_history(spark, os.path.join(root, "scores"), snap).collect()[0]
+    second = jobs.upsert_score_history(spark, os.path.join(root, "scores"), snap.withColumn("mae_c", snap.mae_c + 1)).collect()
+    assert len(second) == 1 and second[0].mae_c == 2.0 and second[0].created_at == first.created_at
+
+
+def test_report_text_and_empty_state(spark):
+    text = jobs.render_report([], [])
+    assert "No forecast" in text
+    rows = [{"horizon_days": 3, "rank": 1, "provider": "p", "observations_count": 2, "mae_c": 1.234, "bias_c": None}]
+    assert "| 1 | p | 2 | 1.23 |" in jobs.render_report(rows, [{"horizon_days": 3, "provider": "p", "daily_wins": 2}])
+
+
+def test_leaderboard_history_resume(spark):
+    root = scratch()
+    d = data_dir("sf0.001")
+    full = jobs.leaderboard_history(spark, d, "2028-01-01", "2028-03-31", root=root).count()
+    again = jobs.leaderboard_history(spark, d, "2028-01-01", "2028-03-31", root=root, resume=True).count()
+    assert full == again and full > 0
