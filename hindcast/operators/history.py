@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 from hindcast.functions.columns import is_number, nan_to_null, ntz_date
 from hindcast.schemas import ACTUALS_KEY, FORECAST_KEY
 
-# Forecast and observation histories are both partitioned on the columns of
-# the match join, so that the histories and the join that pairs them share
-# one shuffle.
-MATCH_PARTITIONING = ("location_id", "target_date")
-
 
 def latest_per_key(
     df: DataFrame,
@@ -29,9 +24,12 @@ def latest_per_key(
 ) -> DataFrame:
     """Keep, for every key, the whole row that is greatest in ``order``.
 
-    Null keys form one group, as in the stored histories. ``partition_by``
-    (a subset of ``key``) hash-partitions the rows first, so that a later
-    join on those columns needs no second shuffle.
+    Null keys form one group, as in the stored histories. Rows are combined
+    map-side before they move, so re-sent copies of one key (however many)
+    reach its reducer at most once per input task. ``partition_by`` (a
+    subset of ``key``) instead hash-partitions the raw rows first, which
+    saves a later shuffle on those columns but gives up that combining; use
+    it only for inputs without hot keys.
     """
     order_col = F.col(order) if isinstance(order, str) else order
     rest = [c for c in df.columns if c not in key]
@@ -85,8 +83,14 @@ def upsert_last_wins(
     return out.drop("_side", "_rank")
 
 
-def forecast_history(feed: DataFrame, partition_by: Sequence[str] | None = MATCH_PARTITIONING) -> DataFrame:
-    """The forecast history: the highest ingest_seq per forecast key, NaN as NULL."""
+def forecast_history(feed: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
+    """The forecast history: the highest ingest_seq per forecast key, NaN as NULL.
+
+    Pre-partitioning the raw feed on the match columns would save one
+    shuffle, but it would skip the map-side combine of re-sent rows and send
+    every copy of a hot key to one task; by default the history is reduced
+    first and shuffled for the match join afterwards.
+    """
     return latest_per_key(
         feed.withColumn("tmax_c", nan_to_null("tmax_c")),
         FORECAST_KEY,

@@ -22,7 +22,7 @@ from hindcast.operators import monitoring as mo
 from hindcast.operators import payloads as pl
 from hindcast.operators import scoring as sc
 from hindcast.plans import queries as q
-from hindcast.schemas import ACTUALS, DETAILED, FORECAST_KEY, FORECASTS
+from hindcast.schemas import ACTUALS, DETAILED, DETAILED_KEY, FORECAST_KEY, FORECASTS
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 from hindcast.session import job_dir
 from hindcast.sources import files as io
@@ -49,21 +49,51 @@ def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 # Evaluation -------------------------------------------------------------------
 
 
+def report_figures(detailed: DataFrame) -> DataFrame:
+    """Per horizon: leader and its MAE, provider and comparison counts, date range."""
+    ranked = sc.provider_ranking(detailed, ("horizon_days",))
+    leader = ranked.filter(F.col("rank") == 1).select(
+        "horizon_days", F.col("provider").alias("best_provider"), F.col("mae_c").alias("best_mae_c")
+    )
+    counts = detailed.groupBy("horizon_days").agg(
+        F.count(F.lit(1)).alias("comparison_count"),
+        F.min("target_date").alias("first_target_date"),
+        F.max("target_date").alias("last_target_date"),
+    )
+    providers = ranked.groupBy("horizon_days").agg(F.count(F.lit(1)).alias("provider_count"))
+    return leader.join(providers, "horizon_days").join(counts, "horizon_days").select(
+        "horizon_days", "best_provider", "best_mae_c", "provider_count", "comparison_count",
+        "first_target_date", "last_target_date",
+    )
+
+
 def run_evaluation(spark: SparkSession, detailed: DataFrame, root: str, as_of: str) -> dict[str, DataFrame]:
-    """Persist one evaluation: detailed snapshot and history, MAE snapshot,
-    ranking export, daily wins and report figures."""
+    """Persist one evaluation and rank over the whole detailed history.
+
+    Writes the run's detailed rows as the dated snapshot, upserts them into
+    the versioned detailed history (a run row replaces the stored row of its
+    key), writes the MAE snapshot and upserts it into the score history,
+    then ranks providers per horizon over the history and writes the
+    ranking (also as CSV sorted by horizon, rank, provider), the daily wins
+    and the report figures.
+    """
     det_root = os.path.join(root, "detailed")
     io.write_snapshot(detailed.select(*DETAILED.fieldNames()), det_root, as_of)
-    det = io.read_snapshot(spark, det_root, as_of, DETAILED).drop("snapshot_date")
-    history = _materialize(spark, det, os.path.join(root, "detailed_history"))
-    mae = sc.mae_snapshot(history, as_of)
+    run = io.read_snapshot(spark, det_root, as_of, DETAILED).drop("snapshot_date")
+    hist_root = os.path.join(root, "detailed_history")
+    current = io.latest_version(spark, hist_root)
+    old = spark.read.parquet(current) if current else None
+    merged = hi.upsert_last_wins(old, run, DETAILED_KEY, None)
+    history = spark.read.parquet(io.write_version(merged, spark, hist_root))
+    mae = sc.mae_snapshot(run, as_of)
     io.write_snapshot(mae, os.path.join(root, "mae"), as_of)
     upsert_score_history(spark, os.path.join(root, "score_history"), io.read_snapshot(
         spark, os.path.join(root, "mae"), as_of, MAE_SNAPSHOT).drop("snapshot_date"))
     ranking = _materialize(spark, sc.provider_ranking(history, ("horizon_days",)), os.path.join(root, "ranking"))
     io.export_sorted_csv(ranking, os.path.join(root, "ranking_csv"), ("horizon_days", "rank", "provider"))
     wins = _materialize(spark, sc.daily_wins(history), os.path.join(root, "daily_wins"))
-    return {"detailed": history, "ranking": ranking, "daily_wins": wins}
+    figures = _materialize(spark, report_figures(history), os.path.join(root, "report_figures"))
+    return {"detailed": history, "ranking": ranking, "daily_wins": wins, "figures": figures}
 
 
 def evaluation_run(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
@@ -73,6 +103,15 @@ def evaluation_run(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS
     return out["ranking"].select("horizon_days", "rank", "provider", "observations_count", "mae_c", "bias_c")
 
 
+def mae_snapshot(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """One day of the score history, upserted into the stored score history."""
+    root = _root(spark, "mae_snapshot", root)
+    history = upsert_score_history(spark, os.path.join(root, "score_history"), q.mae_snapshot(spark, tables_dir, as_of))
+    return history.filter(F.col("evaluation_run_date") == F.lit(as_of).cast("date")).select(
+        "provider", "evaluation_run_date", "mae_c", "observations_count"
+    )
+
+
 def render_report(ranking_rows, wins_rows) -> str:
     """Markdown text of the report figures (one small table per horizon)."""
     lines = ["# Forecast evaluation", ""]
@@ -146,7 +185,7 @@ def write_snapshot(spark: SparkSession, tables_dir: str, as_of: str = "2029-06-3
 def export_sorted_csv(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Export the forecast history as one sorted CSV and read its lines back."""
     root = _root(spark, "export_sorted_csv", root)
-    fh = hi.forecast_history(q.Tables(spark, tables_dir).forecast_feed, partition_by=None)
+    fh = hi.forecast_history(q.Tables(spark, tables_dir).forecast_feed)
     cols = FORECASTS.fieldNames()
     path = os.path.join(root, "forecasts_csv")
     io.export_sorted_csv(fh.select(*cols), path, ("run_date", "target_date", "provider"))
@@ -312,7 +351,7 @@ def daily_cycle(
     mae_root = os.path.join(root, "mae")
     if not (resume and _done(spark, root, as_of, "evaluation")):
         feed = t.forecast_feed.filter(utc_date("landed_at") <= day)
-        feed_hist = hi.forecast_history(feed, partition_by=None).select(*FORECAST_KEY, "tmax_c", "ingest_seq")
+        feed_hist = hi.forecast_history(feed).select(*FORECAST_KEY, "tmax_c", "ingest_seq")
         records = spark.read.parquet(io.snapshot_path(rec_root, as_of))
         fh = hi.upsert_last_wins(feed_hist, records.select(*FORECAST_KEY, "tmax_c", "ingest_seq"), FORECAST_KEY)
         actuals = spark.read.parquet(io.snapshot_path(act_root, as_of))
@@ -474,7 +513,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, root: str | None = N
         spark, mo.provider_universe(t.forecast_feed, det, t.summary_export), os.path.join(root, "provider_universe")
     )
     ranking = _materialize(spark, mo.reconciled_ranking(t.summary_export, det), os.path.join(root, "reconciled_ranking"))
-    fh = hi.forecast_history(t.forecast_feed, partition_by=None)
+    fh = hi.forecast_history(t.forecast_feed)
     numeric = fh.filter(is_number("tmax_c"))
     acc = hi.accepted_observations(t.observation_feed)
     datasets = {

@@ -33,7 +33,7 @@ def detailed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fh = hi.forecast_history(Tables(spark, tables_dir).forecast_feed, partition_by=None)
+    fh = hi.forecast_history(Tables(spark, tables_dir).forecast_feed)
     return fh.select("location_id", "provider", "run_date", "target_date", "horizon_days", "tmax_c", "ingest_seq", "landed_at")
 
 
@@ -123,21 +123,9 @@ def mae_snapshot(spark: SparkSession, tables_dir: str, as_of: str = "2029-12-31"
 
 def evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline figures per horizon: leader, provider and row counts, date range."""
-    det = detailed(spark, tables_dir)
-    ranked = sc.provider_ranking(det, ("horizon_days",))
-    leader = ranked.filter(F.col("rank") == 1).select(
-        "horizon_days", F.col("provider").alias("best_provider"), F.col("mae_c").alias("best_mae_c")
-    )
-    counts = det.groupBy("horizon_days").agg(
-        F.count(F.lit(1)).alias("comparison_count"),
-        F.min("target_date").alias("first_target_date"),
-        F.max("target_date").alias("last_target_date"),
-    )
-    providers = ranked.groupBy("horizon_days").agg(F.count(F.lit(1)).alias("provider_count"))
-    return leader.join(providers, "horizon_days").join(counts, "horizon_days").select(
-        "horizon_days", "best_provider", "best_mae_c", "provider_count", "comparison_count",
-        "first_target_date", "last_target_date",
-    )
+    from hindcast.plans.jobs import report_figures
+
+    return report_figures(detailed(spark, tables_dir))
 
 
 def seasonal_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,7 +257,7 @@ def reconciled_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def provider_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, det, universe = _dashboard_inputs(spark, tables_dir)
-    fh = hi.forecast_history(t.forecast_feed, partition_by=None)
+    fh = hi.forecast_history(t.forecast_feed)
     return mo.provider_coverage(universe, fh, det)
 
 

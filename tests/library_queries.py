@@ -5,6 +5,7 @@ from hindcast.plans import jobs, queries
 QUERY_FUNCTIONS = {
     **{n: getattr(queries, n) for n in dir(queries) if not n.startswith("_")},
     "evaluation_run": jobs.evaluation_run,
+    "mae_snapshot": jobs.mae_snapshot,
     "mae_leaderboard": jobs.mae_leaderboard,
     "write_snapshot": jobs.write_snapshot,
     "leaderboard_history": jobs.leaderboard_history,

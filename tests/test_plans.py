@@ -29,14 +29,16 @@ def test_scoring_plans_have_no_python(spark):
         assert "EvalPython" not in p and "FlatMapGroupsInPandas" not in p, name
 
 
-def test_match_join_reuses_history_partitioning(spark):
+def test_histories_combine_before_the_join_shuffle(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         spark.conf.set("spark.sql.adaptive.enabled", "false")
         phys = plan(q.match_actuals(spark, data_dir("sf0.01")))
-        # One exchange per history feeding the join, none between them and it.
+        # Each history is combined map-side and shuffled on its key; the
+        # forecast history then moves once more, on the join columns.
         assert "SortMergeJoin" in phys
-        assert phys.count("Exchange hashpartitioning") == 2, phys
+        assert phys.count("Exchange hashpartitioning") == 3, phys
+        assert "partial_max" in phys
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
@@ -47,9 +49,9 @@ def test_contest_window_needs_no_shuffle_after_join(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         p = plan(q.daily_wins(spark, data_dir("sf0.01")))
-        # the two histories, then the per-provider aggregate: the contest
-        # window runs on the join's partitioning
-        assert p.count("Exchange hashpartitioning") == 3, p
+        # the histories and the join, then the per-provider aggregate: the
+        # contest window runs on the join's partitioning
+        assert p.count("Exchange hashpartitioning") == 4, p
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
