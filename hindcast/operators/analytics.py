@@ -383,3 +383,59 @@ def mae_bootstrap_interval(
     return out.select(
         "horizon_days", "provider", "n", "mae_c", "lower_c", "upper_c", "rank", "mean_rank", "rank1_share"
     )
+
+
+# Baselines -------------------------------------------------------------------
+
+
+def ensemble_skill(detailed: DataFrame, min_members: int = 2) -> DataFrame:
+    """How the mean of the providers' forecasts scores against each provider.
+
+    Per horizon, over contests with at least ``min_members`` non-null
+    forecasts: the ensemble's MAE (the mean forecast against the actual),
+    the mean of the members' own MAEs on the same contests, and the best
+    single provider there with its MAE. Contests group on the match
+    partitioning, so building them moves no rows.
+    """
+    rows = detailed.filter(F.col("forecast_tmax_c").isNotNull())
+    contests = rows.groupBy(*CONTEST).agg(
+        F.count(F.lit(1)).alias("members"),
+        F.avg("forecast_tmax_c").alias("mean_forecast"),
+        F.first("actual_tmax_c").alias("actual"),
+        F.avg("abs_error_c").alias("member_mae"),
+    ).filter(F.col("members") >= min_members)
+    per_h = contests.groupBy("horizon_days").agg(
+        F.count(F.lit(1)).alias("contests"),
+        F.avg(F.abs(F.col("mean_forecast") - F.col("actual"))).alias("ensemble_mae_c"),
+        F.avg("member_mae").alias("mean_member_mae_c"),
+    )
+    shared = rows.join(contests.select(*CONTEST), list(CONTEST), "left_semi")
+    best = rank_providers(
+        shared.groupBy("horizon_days", "provider").agg(F.avg("abs_error_c").alias("mae_c")), ("horizon_days",)
+    ).filter(F.col("rank") == 1)
+    return per_h.join(
+        best.select("horizon_days", F.col("provider").alias("best_provider"), F.col("mae_c").alias("best_provider_mae_c")),
+        "horizon_days",
+    ).select("horizon_days", "contests", "ensemble_mae_c", "mean_member_mae_c", "best_provider", "best_provider_mae_c")
+
+
+def persistence_skill(detailed: DataFrame, actuals: DataFrame) -> DataFrame:
+    """Skill of each provider against persistence, per horizon.
+
+    Persistence forecasts the target day with the observation of the day
+    before the run day, the latest one a forecaster could have had. On the
+    rows where that observation exists: MAE of the provider, MAE of
+    persistence, and skill = 1 - provider MAE / persistence MAE (NULL when
+    persistence is perfect).
+    """
+    prior = actuals.select(
+        "location_id", F.date_add("date", 1).alias("run_date"), F.col("tmax_c").alias("persisted_c")
+    )
+    j = detailed.filter(F.col("abs_error_c").isNotNull()).join(prior, ["location_id", "run_date"], "inner")
+    agg = j.groupBy("horizon_days", "provider").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("abs_error_c").alias("mae_c"),
+        F.avg(F.abs(F.col("persisted_c") - F.col("actual_tmax_c"))).alias("persistence_mae_c"),
+    )
+    skill = F.when(F.col("persistence_mae_c") > 0, 1 - F.col("mae_c") / F.col("persistence_mae_c"))
+    return agg.withColumn("skill", skill)

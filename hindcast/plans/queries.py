@@ -171,6 +171,17 @@ def pairwise_sign_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.pairwise_sign_test(detailed(spark, tables_dir), names)
 
 
+def ensemble_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.ensemble_skill(detailed(spark, tables_dir))
+
+
+def persistence_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    actuals = hi.actuals_history(t.observation_feed)
+    det = sc.abs_error(sc.match_actuals(hi.forecast_history(t.forecast_feed), actuals))
+    return an.persistence_skill(det, actuals)
+
+
 def mae_bootstrap_interval(spark: SparkSession, tables_dir: str, replicates: int = 200) -> DataFrame:
     return an.mae_bootstrap_interval(detailed(spark, tables_dir), replicates)
 

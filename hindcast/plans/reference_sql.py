@@ -231,6 +231,27 @@ SQL: dict[str, str] = {
                     WHERE NOT EXISTS (SELECT 1 FROM ah a WHERE a.location_id = l.location_id AND a.date = days.day))
          SELECT location_id, count(*) AS missing_days, min(day) AS first_missing, max(day) AS last_missing
          FROM miss GROUP BY location_id""",
+    "ensemble_skill": HISTORIES
+    + """, c AS (SELECT location_id, horizon_days, target_date, count(*) AS members, avg(forecast_tmax_c) AS mf,
+                        min(actual_tmax_c) AS actual, avg(abs_error_c) AS member_mae
+                 FROM det WHERE forecast_tmax_c IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) >= 2),
+           ph AS (SELECT horizon_days, count(*) AS contests, avg(abs(mf - actual)) AS ensemble_mae_c,
+                         avg(member_mae) AS mean_member_mae_c FROM c GROUP BY 1),
+           sp AS (SELECT d.horizon_days, d.provider, avg(d.abs_error_c) AS mae_c
+                  FROM det d JOIN c USING (location_id, horizon_days, target_date)
+                  WHERE d.forecast_tmax_c IS NOT NULL GROUP BY 1, 2),
+           b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY horizon_days ORDER BY mae_c, provider) AS rk
+                                FROM sp) WHERE rk = 1)
+         SELECT ph.horizon_days, ph.contests, ph.ensemble_mae_c, ph.mean_member_mae_c, b.provider AS best_provider,
+                b.mae_c AS best_provider_mae_c
+         FROM ph JOIN b USING (horizon_days)""",
+    "persistence_skill": HISTORIES
+    + """, j AS (SELECT d.*, a.tmax_c AS persisted_c FROM det d JOIN ah a
+                 ON a.location_id = d.location_id AND a.date + 1 = d.run_date
+                 WHERE d.abs_error_c IS NOT NULL),
+           g AS (SELECT horizon_days, provider, count(*) AS n, avg(abs_error_c) AS mae_c,
+                        avg(abs(persisted_c - actual_tmax_c)) AS persistence_mae_c FROM j GROUP BY 1, 2)
+         SELECT *, CASE WHEN persistence_mae_c > 0 THEN 1 - mae_c / persistence_mae_c END AS skill FROM g""",
     "trailing_window": """SELECT * FROM observation_feed
          WHERE CAST(time AS DATE) BETWEEN DATE '2029-06-30' - 30 AND DATE '2029-06-30' - 1""",
     "normalize_observations": """SELECT ingest_seq, location_id, CAST(time AS DATE) AS date, tmax AS tmax_c
