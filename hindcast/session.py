@@ -19,6 +19,24 @@ DEFAULT_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20) -> dict:
+    """Settings sized for an input of ``input_bytes`` on ``cores`` cores.
+
+    Shuffle partitions start at about one per ``target_partition_bytes`` of
+    input and at least three per core; adaptive execution then coalesces
+    small ones and splits skewed ones, so the number is an upper bound
+    rather than a guess that must be exact. Scan splits stay at 128 MiB so
+    every core has work on large inputs.
+    """
+    partitions = max(3 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(128 << 20),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "hindcast", conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with the engine's settings."""
     b = SparkSession.builder.appName(app_name)

@@ -166,3 +166,12 @@ def test_mae_is_at_least_abs_bias(spark):
     for r in sc.provider_stats(det, ("horizon_days",)).collect():
         assert r.mae_c >= abs(r.bias_c) - 1e-12
         assert not math.isnan(r.mae_c)
+
+
+def test_scale_conf_bounds_partitions():
+    from hindcast.session import scale_conf
+
+    small = scale_conf(10 << 20, 8)
+    big = scale_conf(100 << 40, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
