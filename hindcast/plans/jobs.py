@@ -71,8 +71,9 @@ def run_evaluation(spark: SparkSession, detailed: DataFrame, root: str, as_of: s
     """Persist one evaluation and rank over the whole detailed history.
 
     Writes the run's detailed rows as the dated snapshot, upserts them into
-    the versioned detailed history (a run row replaces the stored row of its
-    key), writes the MAE snapshot and upserts it into the score history,
+    the detailed history stored by target month (a run row replaces the
+    stored row of its key; only the months the run reaches are rewritten),
+    writes the MAE snapshot and upserts it into the score history,
     then ranks providers per horizon over the history and writes the
     ranking (also as CSV sorted by horizon, rank, provider), the daily wins
     and the report figures.
@@ -81,10 +82,8 @@ def run_evaluation(spark: SparkSession, detailed: DataFrame, root: str, as_of: s
     io.write_snapshot(detailed.select(*DETAILED.fieldNames()), det_root, as_of)
     run = io.read_snapshot(spark, det_root, as_of, DETAILED).drop("snapshot_date")
     hist_root = os.path.join(root, "detailed_history")
-    current = io.latest_version(spark, hist_root)
-    old = spark.read.parquet(current) if current else None
-    merged = hi.upsert_last_wins(old, run, DETAILED_KEY, None)
-    history = spark.read.parquet(io.write_version(merged, spark, hist_root))
+    io.upsert_months(spark, hist_root, run, DETAILED_KEY, F.trunc("target_date", "month"), order=None)
+    history = io.read_months(spark, hist_root, run.schema)
     mae = sc.mae_snapshot(run, as_of)
     io.write_snapshot(mae, os.path.join(root, "mae"), as_of)
     upsert_score_history(spark, os.path.join(root, "score_history"), io.read_snapshot(
@@ -232,9 +231,10 @@ def forecast_ingest_run(
 
     Writes the rejects (payload_id, horizon_days, reason) and the records of
     payloads run on ``as_of`` as dated snapshots, then folds the records into
-    the forecast history (a new version; last arrival wins). Raises when the
-    day yields no record at all. With a database URL the records are also
-    mirrored there, best effort. Returns the new history.
+    the forecast history, stored by target month: only the months the day's
+    records reach are rewritten (last arrival wins). Raises when the day
+    yields no record at all. With a database URL the records are also
+    mirrored there, best effort. Returns the whole current history.
     """
     todays = payloads.filter(F.col("run_date") == F.lit(as_of).cast("date"))
     if not pl.has_records(todays, registry, horizons):
@@ -246,10 +246,8 @@ def forecast_ingest_run(
     io.write_snapshot(outcomes.filter(F.col("reason").isNotNull()).select("payload_id", "horizon_days", "reason"),
                       os.path.join(root, "forecast_rejects"), as_of)
     hist_root = os.path.join(root, "forecast_history")
-    current = io.latest_version(spark, hist_root)
-    old = spark.read.parquet(current) if current else None
-    merged = hi.upsert_last_wins(old, records, FORECAST_KEY, "ingest_seq", batch_first=False)
-    history = spark.read.parquet(io.write_version(merged, spark, hist_root))
+    io.upsert_months(spark, hist_root, records, FORECAST_KEY, F.trunc("target_date", "month"))
+    history = io.read_months(spark, hist_root, records.schema)
     if database_url:
         from hindcast.sources.database import upsert_database
 
@@ -268,18 +266,18 @@ def observation_ingest_run(
 
     The landing of ``as_of`` keeps its trailing 30-day window with numeric
     temperatures; it is written as the day's snapshot and folded into the
-    actuals history (latest arrival per location and day wins). A landing
-    without a usable row is an error. Returns the new history.
+    actuals history, stored by month: only the (at most two) months of the
+    window are rewritten, latest arrival per location and day winning. A
+    landing without a usable row is an error. Returns the whole current
+    history.
     """
     rows = landing_rows(observation_feed, as_of)
     hi.require_rows(rows, f"usable observation in the landing of {as_of}")
     io.write_snapshot(rows, os.path.join(root, "actuals"), as_of)
     snap = spark.read.parquet(io.snapshot_path(os.path.join(root, "actuals"), as_of))
     hist_root = os.path.join(root, "actuals_history")
-    current = io.latest_version(spark, hist_root)
-    old = spark.read.parquet(current) if current else None
-    merged = hi.upsert_last_wins(old, snap, ("location_id", "date"), "ingest_seq", batch_first=False)
-    history = spark.read.parquet(io.write_version(merged, spark, hist_root))
+    io.upsert_months(spark, hist_root, snap.drop("snapshot_date"), ("location_id", "date"), F.trunc("date", "month"))
+    history = io.read_months(spark, hist_root, snap.drop("snapshot_date").schema)
     if database_url:
         from hindcast.sources.database import upsert_database
 

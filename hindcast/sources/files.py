@@ -102,6 +102,86 @@ def write_version(df: DataFrame, spark: SparkSession, root: str) -> str:
     return path
 
 
+# Month-partitioned versioned tables ---------------------------------------------------
+#
+# Layout: <root>/month=<first day>/v=<n>/part-*.parquet, plus an empty
+# marker <root>/_committed/v=<n> written after the job that produced
+# version n has committed. Readers take, per month, the newest committed
+# version; a failed or running write is never read.
+
+
+def _committed(spark: SparkSession, root: str) -> set[int]:
+    return {int(n[2:]) for n in list_dir(spark, f"{root}/_committed") if n.startswith("v=")}
+
+
+def _mark_committed(spark: SparkSession, root: str, version: int) -> None:
+    p, fs = _fs_path(spark, f"{root}/_committed/v={version}")
+    fs.create(p, True).close()
+
+
+def current_month_paths(spark: SparkSession, root: str, months=None) -> dict[str, str]:
+    """Month -> folder of its newest committed version."""
+    done = _committed(spark, root)
+    out = {}
+    for m in list_dir(spark, root):
+        if not m.startswith("month="):
+            continue
+        month = m.split("=", 1)[1]
+        if months is not None and month not in months:
+            continue
+        vs = [int(v[2:]) for v in list_dir(spark, f"{root}/{m}") if v.startswith("v=") and int(v[2:]) in done]
+        if vs:
+            out[month] = f"{root}/{m}/v={max(vs)}"
+    return out
+
+
+def read_months(spark: SparkSession, root: str, schema: StructType, months=None) -> DataFrame:
+    """The current rows of a month-partitioned table (optionally some months)."""
+    paths = list(current_month_paths(spark, root, months).values())
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def upsert_months(
+    spark: SparkSession,
+    root: str,
+    batch: DataFrame,
+    key,
+    month_of,
+    order: str | None = "ingest_seq",
+) -> list[str]:
+    """Fold ``batch`` into a table stored as versioned folders per month.
+
+    Only the months the batch touches are read and rewritten, all in one
+    job, as a new version (the latest arrival per key wins, whole rows;
+    without ``order`` the batch row wins). Untouched months keep their
+    folders. The month list of one batch is a handful of dates. Returns the
+    months written.
+    """
+    from hindcast.operators.history import upsert_last_wins
+
+    months = sorted(str(r[0]) for r in batch.select(month_of).distinct().collect())
+    if not months:
+        return []
+    current = current_month_paths(spark, root, set(months))
+    old = spark.read.schema(batch.schema).parquet(*current.values()) if current else None
+    merged = upsert_last_wins(old, batch, key, order, batch_first=False)
+    seen = [int(v[2:]) for m in list_dir(spark, root) if m.startswith("month=")
+            for v in list_dir(spark, f"{root}/{m}") if v.startswith("v=")]
+    version = max(seen, default=-1) + 1
+    (
+        merged.withColumn("month", month_of)
+        .withColumn("v", F.lit(version))
+        .repartition("month")
+        .write.mode("append")
+        .partitionBy("month", "v")
+        .parquet(root)
+    )
+    _mark_committed(spark, root, version)
+    return months
+
+
 # CSV ------------------------------------------------------------------------
 
 

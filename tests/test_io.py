@@ -147,3 +147,18 @@ def test_leaderboard_history_resume(spark):
     full = jobs.leaderboard_history(spark, d, "2028-01-01", "2028-03-31", root=root).count()
     again = jobs.leaderboard_history(spark, d, "2028-01-01", "2028-03-31", root=root, resume=True).count()
     assert full == again and full > 0
+
+
+def test_month_tables_rewrite_only_touched_months(spark):
+    from pyspark.sql import functions as F
+
+    root = os.path.join(scratch(), "hist")
+    schema = "location_id bigint, date date, tmax_c double, ingest_seq bigint"
+    first = spark.createDataFrame([(1, dt.date(2030, 1, 5), 1.0, 1), (1, dt.date(2030, 2, 5), 2.0, 2)], schema)
+    files.upsert_months(spark, root, first, ("location_id", "date"), F.trunc("date", "month"))
+    late = spark.createDataFrame([(1, dt.date(2030, 2, 5), 3.0, 3), (1, dt.date(2030, 2, 5), 9.0, 0)], schema)
+    assert files.upsert_months(spark, root, late, ("location_id", "date"), F.trunc("date", "month")) == ["2030-02-01"]
+    assert files.io_versions(spark, f"{root}/month=2030-01-01") == ["v=0"]
+    assert files.io_versions(spark, f"{root}/month=2030-02-01") == ["v=0", "v=1"]
+    rows = {(r.date, r.tmax_c) for r in files.read_months(spark, root, first.schema).collect()}
+    assert rows == {(dt.date(2030, 1, 5), 1.0), (dt.date(2030, 2, 5), 3.0)}
