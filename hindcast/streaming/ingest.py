@@ -34,12 +34,60 @@ def _batch_path(root: str, part: str, batch_id: int) -> str:
     return os.path.join(root, part, f"batch_id={batch_id}")
 
 
-def _read_batches(spark: SparkSession, root: str, part: str, schema: str) -> DataFrame:
-    """All batch folders of one output, as one table (empty when none yet)."""
-    path = os.path.join(root, part)
-    if not any(n.startswith("batch_id=") for n in io.list_dir(spark, path)):
+def _batch_ids(spark: SparkSession, root: str, part: str) -> list[int]:
+    return sorted(int(n.split("=", 1)[1]) for n in io.list_dir(spark, os.path.join(root, part)) if n.startswith("batch_id="))
+
+
+def _read_batches(spark: SparkSession, root: str, part: str, schema: str, after: int | None = None) -> DataFrame:
+    """Batch folders of one output (those after ``after``), as one table."""
+    ids = [i for i in _batch_ids(spark, root, part) if after is None or i > after]
+    if not ids:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(path).drop("batch_id")
+    reader = spark.read.schema(schema).option("basePath", os.path.join(root, part))
+    return reader.parquet(*[_batch_path(root, part, i) for i in ids]).drop("batch_id")
+
+
+def _compacted(spark: SparkSession, root: str, part: str) -> tuple[str | None, int | None]:
+    """The newest compaction of an output and the last batch it includes."""
+    folder = os.path.join(root, f"{part}_compacted")
+    done = [n for n in io.list_dir(spark, folder) if n.startswith("upto=")
+            and io.path_exists(spark, os.path.join(folder, n, "_SUCCESS"))]
+    if not done:
+        return None, None
+    upto = max(int(n.split("=", 1)[1]) for n in done)
+    return os.path.join(folder, f"upto={upto}"), upto
+
+
+def _history_rows(spark: SparkSession, root: str, part: str, schema: str) -> DataFrame:
+    """The newest compaction plus every batch written after it."""
+    path, upto = _compacted(spark, root, part)
+    later = _read_batches(spark, root, part, schema, after=upto)
+    return later if path is None else spark.read.schema(schema).parquet(path).unionByName(later)
+
+
+def compact(spark: SparkSession, root: str, part: str, schema: str, key, order: str = "ingest_seq") -> str | None:
+    """Fold the batches of an output into one compacted table.
+
+    Keeps the latest row per key over the previous compaction and the
+    batches written since, as ``upto=<last batch>``; the history views then
+    read it instead of the many small batch folders. Batch folders are left
+    in place, so a compaction running beside the stream never removes what
+    a reader might still list.
+    """
+    ids = _batch_ids(spark, root, part)
+    if not ids:
+        return None
+    last = ids[-1]
+    path, upto = _compacted(spark, root, part)
+    if upto == last:
+        return path
+    src = [_batch_path(root, part, i) for i in ids if upto is None or i > upto]
+    base = spark.read.schema(schema).parquet(*src)
+    if path is not None:
+        base = spark.read.schema(schema).parquet(path).unionByName(base)
+    out = os.path.join(root, f"{part}_compacted", f"upto={last}")
+    hi.latest_per_key(base, key, order).write.mode("overwrite").parquet(out)
+    return out
 
 
 def _stream(spark: SparkSession, source_dir: str, schema, max_files_per_trigger: int | None) -> DataFrame:
@@ -98,9 +146,16 @@ def forecast_ingest_stream(
     return _start(src, per_batch, checkpoint, "forecast_ingest")
 
 
+FORECAST_RECORD_KEY = ("location_id", "provider", "run_date", "horizon_days")
+
+
 def forecast_stream_history(spark: SparkSession, out_root: str) -> DataFrame:
     """The forecast history as of the last committed batch."""
-    return pl.ingest_records(_read_batches(spark, out_root, "records", FORECAST_RECORDS))
+    return pl.ingest_records(_history_rows(spark, out_root, "records", FORECAST_RECORDS))
+
+
+def compact_forecast_stream(spark: SparkSession, out_root: str) -> str | None:
+    return compact(spark, out_root, "records", FORECAST_RECORDS, FORECAST_RECORD_KEY)
 
 
 # Observations -----------------------------------------------------------------
@@ -126,10 +181,15 @@ def observation_ingest_stream(
 
 
 def observation_stream_history(spark: SparkSession, out_root: str) -> DataFrame:
-    recs = _read_batches(spark, out_root, "records", ACTUAL_RECORDS)
+    """The actuals history as of the last committed batch."""
+    recs = _history_rows(spark, out_root, "records", ACTUAL_RECORDS)
     return hi.latest_per_key(recs, ("location_id", "date"), "ingest_seq").select("location_id", "date", "tmax_c")
 
 
+def compact_observation_stream(spark: SparkSession, out_root: str) -> str | None:
+    return compact(spark, out_root, "records", ACTUAL_RECORDS, ("location_id", "date"))
+
+
 # Scoring ----------------------------------------------------------------------
 
 FORECAST_STORE = (
@@ -343,6 +403,8 @@ __all__ = [
     "forecast_stream_history",
     "observation_ingest_stream",
     "observation_stream_history",
+    "compact_forecast_stream",
+    "compact_observation_stream",
     "evaluation_stream",
     "evaluation_stream_detailed",
     "evaluation_stream_leaderboard",

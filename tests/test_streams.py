@@ -30,6 +30,8 @@ def test_observation_stream_equals_batch_after_restart_and_replay(spark):
     land(late, src, 3)  # later landings first: arrival order must not matter
     run(st.observation_ingest_stream(spark, src, out, ckpt, max_files_per_trigger=1))
     between = st.observation_stream_history(spark, out).count()
+    st.compact_observation_stream(spark, out)
+    assert st.observation_stream_history(spark, out).count() == between
     land(early, src, 2)
     land(early.limit(50), src, 1)  # a re-delivered slice
     run(st.observation_ingest_stream(spark, src, out, ckpt, max_files_per_trigger=2))
