@@ -41,9 +41,8 @@ def _root(spark: SparkSession, name: str, root: str | None) -> str:
 
 
 def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and return it read back."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Write ``df`` as a new version under ``path`` and return it read back."""
+    return spark.read.parquet(io.write_version(df, spark, path))
 
 
 # Evaluation -------------------------------------------------------------------
@@ -141,8 +140,8 @@ def write_report(spark: SparkSession, tables_dir: str, root: str | None = None)
     text = render_report(
         [r.asDict() for r in out["ranking"].collect()], [r.asDict() for r in out["daily_wins"].collect()]
     )
-    path = os.path.join(root, "report")
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    path = io.new_version_path(spark, os.path.join(root, "report"))
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(path)
     return path
 
 
@@ -239,8 +238,8 @@ def forecast_ingest_run(
     todays = payloads.filter(F.col("run_date") == F.lit(as_of).cast("date"))
     if not pl.has_records(todays, registry, horizons):
         raise ValueError(f"no forecast record for {as_of}")
-    outcomes = _materialize(spark, pl.horizon_outcomes(todays, registry, horizons),
-                            os.path.join(root, "outcomes", f"snapshot_date={as_of}"))
+    out_root = os.path.join(root, "outcomes")
+    outcomes = spark.read.parquet(io.write_snapshot(pl.horizon_outcomes(todays, registry, horizons), out_root, as_of))
     records = outcomes.filter(F.col("reason").isNull()).select(*FORECAST_KEY, "tmax_c", "ingest_seq")
     io.write_snapshot(records, os.path.join(root, "forecast_records"), as_of)
     io.write_snapshot(outcomes.filter(F.col("reason").isNotNull()).select("payload_id", "horizon_days", "reason"),
@@ -274,7 +273,7 @@ def observation_ingest_run(
     rows = landing_rows(observation_feed, as_of)
     hi.require_rows(rows, f"usable observation in the landing of {as_of}")
     io.write_snapshot(rows, os.path.join(root, "actuals"), as_of)
-    snap = spark.read.parquet(io.snapshot_path(os.path.join(root, "actuals"), as_of))
+    snap = spark.read.parquet(io.snapshot_folder(spark, os.path.join(root, "actuals"), as_of))
     hist_root = os.path.join(root, "actuals_history")
     io.upsert_months(spark, hist_root, snap.drop("snapshot_date"), ("location_id", "date"), F.trunc("date", "month"))
     history = io.read_months(spark, hist_root, snap.drop("snapshot_date").schema)
@@ -293,13 +292,11 @@ def _step_marker(root: str, as_of: str, step: str) -> str:
 
 
 def _mark(spark: SparkSession, root: str, as_of: str, step: str) -> None:
-    spark.createDataFrame([(step,)], "step string").coalesce(1).write.mode("overwrite").text(
-        _step_marker(root, as_of, step)
-    )
+    io.touch(spark, _step_marker(root, as_of, step))
 
 
 def _done(spark: SparkSession, root: str, as_of: str, step: str) -> bool:
-    return io.path_exists(spark, os.path.join(_step_marker(root, as_of, step), "_SUCCESS"))
+    return io.path_exists(spark, _step_marker(root, as_of, step))
 
 
 def daily_cycle(
@@ -325,7 +322,7 @@ def daily_cycle(
     if not (resume and _done(spark, root, as_of, "forecasts")):
         todays = t.provider_payloads.filter(F.col("run_date") == day)
         outcomes = pl.horizon_outcomes(todays, t.provider_registry, horizons)
-        out = _materialize(spark, outcomes, os.path.join(root, "outcomes", f"snapshot_date={as_of}"))
+        out = spark.read.parquet(io.write_snapshot(outcomes, os.path.join(root, "outcomes"), as_of))
         # A day without any usable response still gets its (empty) snapshot,
         # so that the evaluation step scores the landed feed alone.
         records = out.filter(F.col("reason").isNull())
@@ -350,9 +347,9 @@ def daily_cycle(
     if not (resume and _done(spark, root, as_of, "evaluation")):
         feed = t.forecast_feed.filter(utc_date("landed_at") <= day)
         feed_hist = hi.forecast_history(feed).select(*FORECAST_KEY, "tmax_c", "ingest_seq")
-        records = spark.read.parquet(io.snapshot_path(rec_root, as_of))
+        records = spark.read.parquet(io.snapshot_folder(spark, rec_root, as_of))
         fh = hi.upsert_last_wins(feed_hist, records.select(*FORECAST_KEY, "tmax_c", "ingest_seq"), FORECAST_KEY)
-        actuals = spark.read.parquet(io.snapshot_path(act_root, as_of))
+        actuals = spark.read.parquet(io.snapshot_folder(spark, act_root, as_of))
         det = sc.abs_error(sc.match_actuals(fh, actuals))
         io.write_snapshot(sc.mae_snapshot(det, as_of), mae_root, as_of)
         snap = io.read_snapshot(spark, mae_root, as_of, MAE_SNAPSHOT).drop("snapshot_date")
@@ -360,7 +357,7 @@ def daily_cycle(
         _mark(spark, root, as_of, "evaluation")
 
     schema = "provider string, evaluation_run_date date, mae_c double, observations_count int"
-    return spark.read.schema(schema).parquet(io.snapshot_path(mae_root, as_of))
+    return spark.read.schema(schema).parquet(io.snapshot_folder(spark, mae_root, as_of))
 
 
 # Leaderboard history --------------------------------------------------------------
@@ -461,37 +458,32 @@ def leaderboard_history(
     root: str | None = None,
     resume: bool = False,
 ) -> DataFrame:
-    """Every day's leaderboard, stored as one partition per evaluation month.
+    """Every day's leaderboard, stored as one versioned partition per month.
 
     Each day's snapshot lives in its month's partition, so the store holds
-    a few dozen files rather than one folder per day. A rerun replaces the
-    months it computes; with ``resume`` only the last stored month (which
-    may be partial) and later months are computed.
+    a few dozen folders rather than one per day. A rerun writes newer
+    versions of the months it computes, which readers then take; with
+    ``resume`` only the last stored month (which may be partial) and later
+    months are computed.
     """
     root = _root(spark, "leaderboard_history", root)
     out_path = os.path.join(root, "leaderboards")
     first = start
     if resume:
-        done = [n.split("=", 1)[1] for n in io.list_dir(spark, out_path) if n.startswith("evaluation_month=")]
+        done = io.current_partitions(spark, out_path, "evaluation_month")
         if done:
             first = max(first, max(done))
     t = q.Tables(spark, tables_dir)
     if first <= end:
         frame = leaderboard_history_frame(t.forecast_feed, t.observation_feed, start, end)
         frame = frame.filter(F.col("evaluation_date") >= F.lit(first).cast("date"))
-        frame = frame.withColumn("evaluation_month", F.trunc("evaluation_date", "month"))
-        (
-            frame.repartition("evaluation_month")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("evaluation_month")
-            .parquet(out_path)
-        )
-    schema = (
-        "evaluation_date date, horizon_days int, provider string, rank int, observations_count bigint, "
-        "mae_c double, evaluation_month date"
-    )
-    back = spark.read.schema(schema).parquet(out_path)
+        io.write_partitions(frame.withColumn("evaluation_month", F.trunc("evaluation_date", "month")), out_path,
+                            "evaluation_month")
+    schema = StructType.fromJson({"type": "struct", "fields": [
+        {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in (
+            ("evaluation_date", "date"), ("horizon_days", "integer"), ("provider", "string"), ("rank", "integer"),
+            ("observations_count", "long"), ("mae_c", "double"))]})
+    back = io.read_partitions(spark, out_path, schema, "evaluation_month", DateType())
     return back.select("evaluation_date", "horizon_days", "provider", "rank", "observations_count", "mae_c")
 
 

@@ -1,7 +1,10 @@
 """File sources and sinks: dated Parquet snapshots, history CSVs, untidy exports.
 
-Paths are always arguments. Writers replace only what they own: a
-snapshot rewrite replaces its own dated partition, never the table root.
+Paths are always arguments, and nothing a writer finds is overwritten or
+deleted. Every write goes to a new version folder; a marker written after
+the job commits makes it visible, and readers take the newest committed
+version. A rerun therefore replaces its output for every reader, and a
+failed write is never read, without removing any earlier file.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructType
+from pyspark.sql.types import DataType, DateType, IntegerType, StructField, StructType
 
 ABSENT = None  # the outcome of reading a table that does not exist
 
@@ -34,47 +37,19 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-# Dated snapshots ---------------------------------------------------------------
-
-
-def snapshot_path(root: str, as_of) -> str:
-    return f"{root.rstrip('/')}/snapshot_date={as_of}"
-
-
-def write_snapshot(df: DataFrame, root: str, as_of) -> str:
-    """Write one run's rows as the ``snapshot_date=<as_of>`` partition of ``root``.
-
-    The partition folder is overwritten as a whole, so a rerun, or a rerun
-    after a failed attempt, leaves exactly one copy; other dates are not
-    touched. Returns the partition path.
-    """
-    path = snapshot_path(root, as_of)
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
-def read_snapshot(spark: SparkSession, root: str, as_of, schema: StructType) -> DataFrame:
-    """Read back one dated snapshot, with its date as a column."""
-    df = spark.read.schema(schema).parquet(snapshot_path(root, as_of))
-    return df.withColumn("snapshot_date", F.lit(str(as_of)).cast(DateType()))
-
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (left as it is when it exists)."""
+    p, fs = _fs_path(spark, path)
+    if not fs.exists(p):
+        fs.create(p, False).close()
 
-def scan_snapshots(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Union of every snapshot under ``root``, duplicates kept.
 
-    The snapshot date is kept as a column so that callers can order or
-    deduplicate by it. No snapshot at all is an error.
-    """
-    names = [n for n in list_dir(spark, root) if n.startswith("snapshot_date=")]
-    if not names:
-        raise FileNotFoundError(f"no snapshot under {root}")
-    full = StructType(list(schema.fields) + [StructType.fromJson(
-        {"type": "struct", "fields": [{"name": "snapshot_date", "type": "date", "nullable": True, "metadata": {}}]}
-    ).fields[0]])
-    return spark.read.schema(full).option("pathGlobFilter", "*.parquet").parquet(root)
+# Versioned tables ----------------------------------------------------------------
 
 
-# Versioned tables ----------------------------------------------------------------
+def io_versions(spark: SparkSession, root: str) -> list[str]:
+    names = [n for n in list_dir(spark, root) if n.startswith("v=")]
+    return sorted(names, key=lambda n: int(n[2:]))
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
@@ -83,9 +58,10 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return f"{root}/{done[-1]}" if done else None
 
 
-def io_versions(spark: SparkSession, root: str) -> list[str]:
-    names = [n for n in list_dir(spark, root) if n.startswith("v=")]
-    return sorted(names, key=lambda n: int(n[2:]))
+def new_version_path(spark: SparkSession, root: str) -> str:
+    """A version folder under ``root`` that does not exist yet."""
+    names = io_versions(spark, root)
+    return f"{root}/v={int(names[-1][2:]) + 1 if names else 0}"
 
 
 def write_version(df: DataFrame, spark: SparkSession, root: str) -> str:
@@ -95,52 +71,130 @@ def write_version(df: DataFrame, spark: SparkSession, root: str) -> str:
     overwriting it loses the data); readers take the newest complete
     version, so a failed write leaves the previous one current.
     """
-    names = io_versions(spark, root)
-    nxt = int(names[-1][2:]) + 1 if names else 0
-    path = f"{root}/v={nxt}"
-    df.write.mode("overwrite").parquet(path)
+    path = new_version_path(spark, root)
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
-# Month-partitioned versioned tables ---------------------------------------------------
+# Versioned partitions ------------------------------------------------------------------
 #
-# Layout: <root>/month=<first day>/v=<n>/part-*.parquet, plus an empty
-# marker <root>/_committed/v=<n> written after the job that produced
-# version n has committed. Readers take, per month, the newest committed
-# version; a failed or running write is never read.
+# Layout: <root>/<column>=<value>/v=<n>/part-*.parquet and an empty marker
+# <root>/_committed/v=<n> written after the job that produced version n has
+# committed. Readers take, per partition value, the newest committed version.
 
 
 def _committed(spark: SparkSession, root: str) -> set[int]:
     return {int(n[2:]) for n in list_dir(spark, f"{root}/_committed") if n.startswith("v=")}
 
 
-def _mark_committed(spark: SparkSession, root: str, version: int) -> None:
-    p, fs = _fs_path(spark, f"{root}/_committed/v={version}")
-    fs.create(p, True).close()
+def _next_version(spark: SparkSession, root: str) -> int:
+    seen = set(_committed(spark, root))
+    for part in list_dir(spark, root):
+        if "=" in part and not part.startswith("_"):
+            seen |= {int(v[2:]) for v in list_dir(spark, f"{root}/{part}") if v.startswith("v=")}
+    return max(seen, default=-1) + 1
+
+
+def write_partition(df: DataFrame, root: str, column: str, value, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as a new version of partition ``column=value`` of ``root``."""
+    spark = df.sparkSession
+    version = _next_version(spark, root)
+    path = f"{root}/{column}={value}/v={version}"
+    w = df.write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    touch(spark, f"{root}/_committed/v={version}")
+    return path
+
+
+def write_partitions(df: DataFrame, root: str, column: str) -> int:
+    """Write every value of ``column`` in ``df`` as a new version, in one job."""
+    spark = df.sparkSession
+    version = _next_version(spark, root)
+    (
+        df.withColumn("v", F.lit(version))
+        .repartition(column)
+        .write.mode("append")
+        .partitionBy(column, "v")
+        .parquet(root)
+    )
+    touch(spark, f"{root}/_committed/v={version}")
+    return version
 
 
-def current_month_paths(spark: SparkSession, root: str, months=None) -> dict[str, str]:
-    """Month -> folder of its newest committed version."""
+def current_partitions(spark: SparkSession, root: str, column: str, values=None) -> dict[str, str]:
+    """Partition value -> folder of its newest committed version."""
     done = _committed(spark, root)
+    wanted = None if values is None else {str(v) for v in values}
     out = {}
-    for m in list_dir(spark, root):
-        if not m.startswith("month="):
+    for part in list_dir(spark, root):
+        if not part.startswith(f"{column}="):
             continue
-        month = m.split("=", 1)[1]
-        if months is not None and month not in months:
+        value = part.split("=", 1)[1]
+        if wanted is not None and value not in wanted:
             continue
-        vs = [int(v[2:]) for v in list_dir(spark, f"{root}/{m}") if v.startswith("v=") and int(v[2:]) in done]
+        vs = [int(v[2:]) for v in list_dir(spark, f"{root}/{part}") if v.startswith("v=") and int(v[2:]) in done]
         if vs:
-            out[month] = f"{root}/{m}/v={max(vs)}"
+            out[value] = f"{root}/{part}/v={max(vs)}"
     return out
 
 
+def read_partitions(
+    spark: SparkSession,
+    root: str,
+    schema: StructType,
+    column: str,
+    column_type: DataType,
+    values=None,
+) -> DataFrame:
+    """Current rows of the chosen partitions, with the partition column."""
+    full = StructType([*schema.fields, StructField(column, column_type), StructField("v", IntegerType())])
+    paths = list(current_partitions(spark, root, column, values).values())
+    if not paths:
+        return spark.createDataFrame([], full).drop("v")
+    return spark.read.schema(full).option("basePath", root).parquet(*paths).drop("v")
+
+
+# Dated snapshots ---------------------------------------------------------------
+
+
+def write_snapshot(df: DataFrame, root: str, as_of) -> str:
+    """Write one run's rows as snapshot ``snapshot_date=<as_of>`` of ``root``.
+
+    A rerun writes a newer version of that date, which readers then take;
+    other dates are not touched. Returns the version folder.
+    """
+    return write_partition(df, root, "snapshot_date", as_of)
+
+
+def snapshot_folder(spark: SparkSession, root: str, as_of) -> str | None:
+    """Folder of the current version of one dated snapshot."""
+    return current_partitions(spark, root, "snapshot_date", [as_of]).get(str(as_of))
+
+
+def read_snapshot(spark: SparkSession, root: str, as_of, schema: StructType) -> DataFrame:
+    """Read back one dated snapshot, with its date as a column."""
+    return read_partitions(spark, root, schema, "snapshot_date", DateType(), [as_of])
+
+
+def scan_snapshots(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Union of the current version of every snapshot under ``root``, duplicates kept.
+
+    The snapshot date is kept as a column so that callers can order or
+    deduplicate by it. No snapshot at all is an error.
+    """
+    if not current_partitions(spark, root, "snapshot_date"):
+        raise FileNotFoundError(f"no snapshot under {root}")
+    return read_partitions(spark, root, schema, "snapshot_date", DateType())
+
+
+# Month-partitioned tables ---------------------------------------------------------
+
+
 def read_months(spark: SparkSession, root: str, schema: StructType, months=None) -> DataFrame:
     """The current rows of a month-partitioned table (optionally some months)."""
-    paths = list(current_month_paths(spark, root, months).values())
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    return read_partitions(spark, root, schema, "month", DateType(), months).drop("month")
 
 
 def upsert_months(
@@ -164,21 +218,10 @@ def upsert_months(
     months = sorted(str(r[0]) for r in batch.select(month_of).distinct().collect())
     if not months:
         return []
-    current = current_month_paths(spark, root, set(months))
+    current = current_partitions(spark, root, "month", months)
     old = spark.read.schema(batch.schema).parquet(*current.values()) if current else None
     merged = upsert_last_wins(old, batch, key, order, batch_first=False)
-    seen = [int(v[2:]) for m in list_dir(spark, root) if m.startswith("month=")
-            for v in list_dir(spark, f"{root}/{m}") if v.startswith("v=")]
-    version = max(seen, default=-1) + 1
-    (
-        merged.withColumn("month", month_of)
-        .withColumn("v", F.lit(version))
-        .repartition("month")
-        .write.mode("append")
-        .partitionBy("month", "v")
-        .parquet(root)
-    )
-    _mark_committed(spark, root, version)
+    write_partitions(merged.withColumn("month", month_of), root, "month")
     return months
 
 
@@ -189,9 +232,12 @@ def export_sorted_csv(df: DataFrame, path: str, sort: Sequence[str]) -> str:
     """Write ``df`` as one CSV file with a header, in ascending order of the
     sort columns present, nulls last; dates as yyyy-mm-dd, null as empty.
 
-    The sort is a distributed range sort; only the final write of the one
-    file runs in a single task, which a single-file export requires.
+    The file goes to a new version folder under ``path``, which is
+    returned. The sort is a distributed range sort; only the final write
+    of the one file runs in a single task, which a single-file export
+    requires.
     """
+    path = new_version_path(df.sparkSession, path)
     keys = [F.asc_nulls_last(c) for c in sort if c in df.columns]
     out = df
     for name, dtype in df.dtypes:
@@ -200,7 +246,7 @@ def export_sorted_csv(df: DataFrame, path: str, sort: Sequence[str]) -> str:
     (
         out.orderBy(*keys)
         .coalesce(1)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", '""')

@@ -30,32 +30,48 @@ from hindcast.schemas import FORECAST_FEED, OBSERVATION_FEED, PROVIDER_PAYLOADS
 from hindcast.sources import files as io
 
 
-def _batch_path(root: str, part: str, batch_id: int) -> str:
-    return os.path.join(root, part, f"batch_id={batch_id}")
+def _write_batch(df: DataFrame, root: str, part: str, batch_id: int, partition_by=()) -> str:
+    """Write one batch's output as a new version of ``<part>/batch_id=<id>``.
+
+    A replayed batch writes a newer version of the same id, which readers
+    take; nothing is overwritten.
+    """
+    return io.write_partition(df, os.path.join(root, part), "batch_id", batch_id, partition_by)
+
+
+def _batches(spark: SparkSession, root: str, part: str) -> dict[int, str]:
+    """Batch id -> folder of its current output."""
+    cur = io.current_partitions(spark, os.path.join(root, part), "batch_id")
+    return {int(k): v for k, v in cur.items()}
 
 
 def _batch_ids(spark: SparkSession, root: str, part: str) -> list[int]:
-    return sorted(int(n.split("=", 1)[1]) for n in io.list_dir(spark, os.path.join(root, part)) if n.startswith("batch_id="))
+    return sorted(_batches(spark, root, part))
 
 
-def _read_batches(spark: SparkSession, root: str, part: str, schema: str, after: int | None = None) -> DataFrame:
-    """Batch folders of one output (those after ``after``), as one table."""
-    ids = [i for i in _batch_ids(spark, root, part) if after is None or i > after]
-    if not ids:
-        return spark.createDataFrame([], schema)
-    reader = spark.read.schema(schema).option("basePath", os.path.join(root, part))
-    return reader.parquet(*[_batch_path(root, part, i) for i in ids]).drop("batch_id")
+def _with_batch_columns(schema: str) -> str:
+    return schema + ", batch_id bigint, v int"
+
+
+def _read_batches(spark: SparkSession, root: str, part: str, schema: str, after: int | None = None,
+                  keep_batch_id: bool = False) -> DataFrame:
+    """Current outputs of the batches of one output (those after ``after``)."""
+    paths = [p for i, p in sorted(_batches(spark, root, part).items()) if after is None or i > after]
+    full = _with_batch_columns(schema)
+    if not paths:
+        df = spark.createDataFrame([], full)
+    else:
+        df = spark.read.schema(full).option("basePath", os.path.join(root, part)).parquet(*paths)
+    return df.drop("v") if keep_batch_id else df.drop("batch_id", "v")
 
 
 def _compacted(spark: SparkSession, root: str, part: str) -> tuple[str | None, int | None]:
     """The newest compaction of an output and the last batch it includes."""
-    folder = os.path.join(root, f"{part}_compacted")
-    done = [n for n in io.list_dir(spark, folder) if n.startswith("upto=")
-            and io.path_exists(spark, os.path.join(folder, n, "_SUCCESS"))]
-    if not done:
+    cur = io.current_partitions(spark, os.path.join(root, f"{part}_compacted"), "upto")
+    if not cur:
         return None, None
-    upto = max(int(n.split("=", 1)[1]) for n in done)
-    return os.path.join(folder, f"upto={upto}"), upto
+    upto = max(int(k) for k in cur)
+    return cur[str(upto)], upto
 
 
 def _history_rows(spark: SparkSession, root: str, part: str, schema: str) -> DataFrame:
@@ -81,13 +97,9 @@ def compact(spark: SparkSession, root: str, part: str, schema: str, key, order:
     path, upto = _compacted(spark, root, part)
     if upto == last:
         return path
-    src = [_batch_path(root, part, i) for i in ids if upto is None or i > upto]
-    base = spark.read.schema(schema).parquet(*src)
-    if path is not None:
-        base = spark.read.schema(schema).parquet(path).unionByName(base)
-    out = os.path.join(root, f"{part}_compacted", f"upto={last}")
-    hi.latest_per_key(base, key, order).write.mode("overwrite").parquet(out)
-    return out
+    base = _read_batches(spark, root, part, schema, after=upto)
+    base = base.filter(F.lit(True)) if path is None else spark.read.schema(schema).parquet(path).unionByName(base)
+    return io.write_partition(hi.latest_per_key(base, key, order), os.path.join(root, f"{part}_compacted"), "upto", last)
 
 
 def _stream(spark: SparkSession, source_dir: str, schema, max_files_per_trigger: int | None) -> DataFrame:
@@ -133,14 +145,11 @@ def forecast_ingest_stream(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         outcomes = pl.horizon_outcomes(batch, registry, hs)
-        outcomes.write.mode("overwrite").parquet(_batch_path(out_root, "outcomes", batch_id))
-        done = batch.sparkSession.read.parquet(_batch_path(out_root, "outcomes", batch_id))
-        done.filter(F.col("reason").isNull()).select(*[c.split()[0] for c in FORECAST_RECORDS.split(", ")]).write.mode(
-            "overwrite"
-        ).parquet(_batch_path(out_root, "records", batch_id))
-        done.filter(F.col("reason").isNotNull()).select("payload_id", "horizon_days", "reason").write.mode(
-            "overwrite"
-        ).parquet(_batch_path(out_root, "rejects", batch_id))
+        done = batch.sparkSession.read.parquet(_write_batch(outcomes, out_root, "outcomes", batch_id))
+        records = done.filter(F.col("reason").isNull()).select(*[c.split()[0] for c in FORECAST_RECORDS.split(", ")])
+        _write_batch(records, out_root, "records", batch_id)
+        rejects = done.filter(F.col("reason").isNotNull()).select("payload_id", "horizon_days", "reason")
+        _write_batch(rejects, out_root, "rejects", batch_id)
 
     src = _stream(spark, source_dir, PROVIDER_PAYLOADS, max_files_per_trigger)
     return _start(src, per_batch, checkpoint, "forecast_ingest")
@@ -174,7 +183,7 @@ def observation_ingest_stream(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         acc = hi.accepted_observations(batch).select("location_id", "date", "tmax_c", "ingest_seq")
-        acc.write.mode("overwrite").parquet(_batch_path(out_root, "records", batch_id))
+        _write_batch(acc, out_root, "records", batch_id)
 
     src = _stream(spark, source_dir, OBSERVATION_FEED, max_files_per_trigger)
     return _start(src, per_batch, checkpoint, "observation_ingest")
@@ -260,9 +269,8 @@ def leaderboard_from_sums(sums: DataFrame) -> DataFrame:
 
 
 def _latest_before(spark: SparkSession, root: str, part: str, batch_id: int) -> str | None:
-    ids = [int(n.split("=", 1)[1]) for n in io.list_dir(spark, os.path.join(root, part)) if n.startswith("batch_id=")]
-    ids = [i for i in ids if i < batch_id]
-    return _batch_path(root, part, max(ids)) if ids else None
+    earlier = {i: p for i, p in _batches(spark, root, part).items() if i < batch_id}
+    return earlier[max(earlier)] if earlier else None
 
 
 def evaluation_stream(
@@ -303,14 +311,12 @@ def evaluation_stream(
                 )
             ).select("location_id", "tmax_c", "ingest_seq", F.col("date").alias("day"), _month("date").alias("month"))
             for df, part in ((f, "forecast_store"), (o, "actual_store")):
-                df.repartition("month").write.mode("overwrite").partitionBy("month").parquet(
-                    _batch_path(out_root, part, batch_id)
-                )
+                _write_batch(df.repartition("month"), out_root, part, batch_id, ("month",))
             touched = f.select("location_id", "day", "month").union(o.select("location_id", "day", "month")).distinct()
-            touched.write.mode("overwrite").parquet(_batch_path(out_root, "touched", batch_id))
+            touched_path = _write_batch(touched, out_root, "touched", batch_id)
         finally:
             batch.unpersist()
-        touched = s.read.parquet(_batch_path(out_root, "touched", batch_id))
+        touched = s.read.parquet(touched_path)
         # The months of one batch: a handful of dates, bounded by the span it covers.
         months = [r.month for r in touched.select("month").distinct().collect()]
         keys = touched.select("location_id", "day")
@@ -329,10 +335,7 @@ def evaluation_stream(
             "ingest_seq",
         )
         det = sc.abs_error(sc.match_actuals(fh, ah)).withColumn("month", _month("target_date"))
-        det.repartition("month").write.mode("overwrite").partitionBy("month").parquet(
-            _batch_path(out_root, "detailed", batch_id)
-        )
-        new = s.read.parquet(_batch_path(out_root, "detailed", batch_id))
+        new = s.read.parquet(_write_batch(det.repartition("month"), out_root, "detailed", batch_id, ("month",)))
         prev = _current_detailed(s, out_root, months, before=batch_id).join(
             keys.withColumnRenamed("day", "target_date"), ["location_id", "target_date"], "left_semi"
         )
@@ -348,9 +351,9 @@ def evaluation_stream(
             F.sum("sum_abs").cast("decimal(38,18)").alias("sum_abs"),
             F.sum("sum_signed").cast("decimal(38,18)").alias("sum_signed"),
         )
-        state.coalesce(1).write.mode("overwrite").parquet(_batch_path(out_root, "sums", batch_id))
-        board = leaderboard_from_sums(s.read.schema(SUMS).parquet(_batch_path(out_root, "sums", batch_id)))
-        board.coalesce(1).write.mode("overwrite").parquet(_batch_path(out_root, "leaderboard", batch_id))
+        state_path = _write_batch(state.coalesce(1), out_root, "sums", batch_id)
+        board = leaderboard_from_sums(s.read.schema(SUMS).parquet(state_path))
+        _write_batch(board.coalesce(1), out_root, "leaderboard", batch_id)
 
     fs = _stream(spark, forecast_dir, FORECAST_FEED, max_files_per_trigger)
     obs = _stream(spark, observation_dir, OBSERVATION_FEED, max_files_per_trigger)
@@ -363,12 +366,10 @@ def _current_detailed(spark: SparkSession, out_root: str, months: list | None =
     ``months`` restricts the read to those month partitions and ``before``
     to batches before a given one.
     """
-    det_path = os.path.join(out_root, "detailed")
-    touched_path = os.path.join(out_root, "touched")
-    if not any(n.startswith("batch_id=") for n in io.list_dir(spark, det_path)):
+    if not _batches(spark, out_root, "detailed"):
         return spark.createDataFrame([], DETAILED_STORE)
-    det = spark.read.schema(DETAILED_STORE + ", batch_id bigint, month date").option("basePath", det_path).parquet(det_path)
-    touched = spark.read.schema(TOUCHED + ", batch_id bigint").option("basePath", touched_path).parquet(touched_path)
+    det = _read_batches(spark, out_root, "detailed", DETAILED_STORE + ", month date", keep_batch_id=True)
+    touched = _read_batches(spark, out_root, "touched", TOUCHED, keep_batch_id=True)
     if months is not None:
         if not months:
             return spark.createDataFrame([], DETAILED_STORE)
@@ -391,11 +392,10 @@ def evaluation_stream_detailed(spark: SparkSession, out_root: str) -> DataFrame:
 
 def evaluation_stream_leaderboard(spark: SparkSession, out_root: str) -> DataFrame:
     """The leaderboard written by the last committed batch."""
-    path = os.path.join(out_root, "leaderboard")
-    ids = [int(n.split("=", 1)[1]) for n in io.list_dir(spark, path) if n.startswith("batch_id=")]
-    if not ids:
+    boards = _batches(spark, out_root, "leaderboard")
+    if not boards:
         return spark.createDataFrame([], LEADERBOARD)
-    return spark.read.schema(LEADERBOARD).parquet(_batch_path(out_root, "leaderboard", max(ids)))
+    return spark.read.schema(LEADERBOARD).parquet(boards[max(boards)])
 
 
 __all__ = [

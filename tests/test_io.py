@@ -21,10 +21,12 @@ def test_snapshot_rerun_replaces_only_its_date(spark):
     a = spark.createDataFrame([(1, dt.date(2030, 1, 1), 1.0, 1)], "location_id bigint, date date, tmax_c double, ingest_seq bigint")
     files.write_snapshot(a, root, "2030-01-02")
     files.write_snapshot(a, root, "2030-01-03")
-    files.write_snapshot(a, root, "2030-01-03")
-    assert files.list_dir(spark, root) == ["snapshot_date=2030-01-02", "snapshot_date=2030-01-03"]
+    files.write_snapshot(a.union(a), root, "2030-01-03")
+    assert [n for n in files.list_dir(spark, root) if n.startswith("snapshot_date=")] == [
+        "snapshot_date=2030-01-02", "snapshot_date=2030-01-03"]
     schema = a.schema
-    assert files.scan_snapshots(spark, root, schema).count() == 2
+    assert files.scan_snapshots(spark, root, schema).count() == 3
+    assert files.read_snapshot(spark, root, "2030-01-03", schema).count() == 2
     with pytest.raises(FileNotFoundError):
         files.scan_snapshots(spark, os.path.join(scratch(), "empty"), schema)
 
@@ -158,7 +160,8 @@ def test_month_tables_rewrite_only_touched_months(spark):
     files.upsert_months(spark, root, first, ("location_id", "date"), F.trunc("date", "month"))
     late = spark.createDataFrame([(1, dt.date(2030, 2, 5), 3.0, 3), (1, dt.date(2030, 2, 5), 9.0, 0)], schema)
     assert files.upsert_months(spark, root, late, ("location_id", "date"), F.trunc("date", "month")) == ["2030-02-01"]
-    assert files.io_versions(spark, f"{root}/month=2030-01-01") == ["v=0"]
-    assert files.io_versions(spark, f"{root}/month=2030-02-01") == ["v=0", "v=1"]
+    assert set(files.current_partitions(spark, root, "month")) == {"2030-01-01", "2030-02-01"}
+    assert files.current_partitions(spark, root, "month")["2030-01-01"].endswith("v=0")
+    assert files.current_partitions(spark, root, "month")["2030-02-01"].endswith("v=1")
     rows = {(r.date, r.tmax_c) for r in files.read_months(spark, root, first.schema).collect()}
     assert rows == {(dt.date(2030, 1, 5), 1.0), (dt.date(2030, 2, 5), 3.0)}
