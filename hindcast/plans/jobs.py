@@ -81,7 +81,10 @@ def run_evaluation(spark: SparkSession, detailed: DataFrame, root: str, as_of: s
     io.write_snapshot(detailed.select(*DETAILED.fieldNames()), det_root, as_of)
     run = io.read_snapshot(spark, det_root, as_of, DETAILED).drop("snapshot_date")
     hist_root = os.path.join(root, "detailed_history")
-    io.upsert_months(spark, hist_root, run, DETAILED_KEY, F.trunc("target_date", "month"), order=None)
+    # Detailed rows are unique per key by construction (one forecast-history
+    # row and one observation per match).
+    io.upsert_months(spark, hist_root, run, DETAILED_KEY, F.trunc("target_date", "month"), order=None,
+                     batch_unique=True)
     history = io.read_months(spark, hist_root, run.schema)
     mae = sc.mae_snapshot(run, as_of)
     io.write_snapshot(mae, os.path.join(root, "mae"), as_of)

@@ -204,13 +204,16 @@ def upsert_months(
     key,
     month_of,
     order: str | None = "ingest_seq",
+    batch_unique: bool = False,
 ) -> list[str]:
     """Fold ``batch`` into a table stored as versioned folders per month.
 
     Only the months the batch touches are read and rewritten, all in one
     job, as a new version (the latest arrival per key wins, whole rows;
     without ``order`` the batch row wins). Untouched months keep their
-    folders. The month list of one batch is a handful of dates. Returns the
+    folders. The month list of one batch is a handful of dates. With
+    ``batch_unique`` (one row per key already) and nothing stored for those
+    months, the batch is written as it is, without a shuffle. Returns the
     months written.
     """
     from hindcast.operators.history import upsert_last_wins
@@ -220,7 +223,10 @@ def upsert_months(
         return []
     current = current_partitions(spark, root, "month", months)
     old = spark.read.schema(batch.schema).parquet(*current.values()) if current else None
-    merged = upsert_last_wins(old, batch, key, order, batch_first=False)
+    if old is None and batch_unique:
+        merged = batch
+    else:
+        merged = upsert_last_wins(old, batch, key, order, batch_first=False)
     write_partitions(merged.withColumn("month", month_of), root, "month")
     return months
 
