@@ -164,7 +164,7 @@ def pairwise_sign_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sign test per horizon and provider pair.
 
     The provider names are the feed's distinct providers, a handful bounded
-    by the provider registry; only those names reach the driver.
+    by the provider registry; only those names are collected.
     """
     t = Tables(spark, tables_dir)
     names = [r.provider for r in t.forecast_feed.select("provider").distinct().collect()]

@@ -74,7 +74,7 @@ def assert_same_rows(spark_df, duck_df: pd.DataFrame, rel: float = 1e-9, abs_tol
     assert sorted(cols) == sorted(duck_df.columns), (cols, list(duck_df.columns))
     s_rows = _frame([tuple(r) for r in spark_df.collect()], cols)
     d_rows = _frame(duck_df[cols].itertuples(index=False, name=None), cols)
-    assert len(s_rows) == len(d_rows), f"row counts differ: spark {len(s_rows)} vs reference {len(d_rows)}"
+    assert len(s_rows) == len(d_rows), f"row counts differ: spark {len(s_rows)} vs SQL {len(d_rows)}"
     if not s_rows:
         return
     floats = [i for i in range(len(cols)) if _is_float_col([r[i] for r in s_rows + d_rows])]
