@@ -439,3 +439,26 @@ def persistence_skill(detailed: DataFrame, actuals: DataFrame) -> DataFrame:
     )
     skill = F.when(F.col("persistence_mae_c") > 0, 1 - F.col("mae_c") / F.col("persistence_mae_c"))
     return agg.withColumn("skill", skill)
+
+
+def forecast_stability(forecasts: DataFrame) -> DataFrame:
+    """How much a provider's forecast of one day moves between run days.
+
+    For each location, provider and target day, the forecast issued one
+    day later (horizon h - 1) is compared with the one issued at horizon h.
+    The window holds one row per horizon of a target day, a few rows. Per
+    provider and horizon pair: the number of consecutive pairs with both
+    forecasts, the mean absolute change, and the share of pairs that moved.
+    """
+    w = Window.partitionBy(LOC, "provider", "target_date").orderBy(F.desc("horizon_days"))
+    rows = forecasts.filter(F.col("tmax_c").isNotNull()).select(
+        LOC, "provider", "target_date", "horizon_days", "tmax_c",
+        F.lag("horizon_days").over(w).alias("prev_h"), F.lag("tmax_c").over(w).alias("prev_c"),
+    )
+    pairs = rows.filter(F.col("prev_h") == F.col("horizon_days") + 1)
+    change = F.abs(F.col("tmax_c") - F.col("prev_c"))
+    return pairs.groupBy("provider", F.col("prev_h").alias("from_horizon"), F.col("horizon_days").alias("to_horizon")).agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.avg(change).alias("mean_abs_change_c"),
+        F.avg(F.when(change > 0, 1.0).otherwise(0.0)).alias("changed_share"),
+    )

@@ -171,6 +171,10 @@ def pairwise_sign_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.pairwise_sign_test(detailed(spark, tables_dir), names)
 
 
+def forecast_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.forecast_stability(hi.forecast_history(Tables(spark, tables_dir).forecast_feed))
+
+
 def ensemble_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.ensemble_skill(detailed(spark, tables_dir))
 

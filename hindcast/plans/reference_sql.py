@@ -252,6 +252,14 @@ SQL: dict[str, str] = {
            g AS (SELECT horizon_days, provider, count(*) AS n, avg(abs_error_c) AS mae_c,
                         avg(abs(persisted_c - actual_tmax_c)) AS persistence_mae_c FROM j GROUP BY 1, 2)
          SELECT *, CASE WHEN persistence_mae_c > 0 THEN 1 - mae_c / persistence_mae_c END AS skill FROM g""",
+    "forecast_stability": HISTORIES
+    + """, r AS (SELECT *, lag(horizon_days) OVER w AS prev_h, lag(tmax_c) OVER w AS prev_c FROM fh
+                 WHERE tmax_c IS NOT NULL
+                 WINDOW w AS (PARTITION BY location_id, provider, target_date ORDER BY horizon_days DESC))
+         SELECT provider, prev_h AS from_horizon, horizon_days AS to_horizon, count(*) AS pairs,
+                avg(abs(tmax_c - prev_c)) AS mean_abs_change_c,
+                avg(CASE WHEN abs(tmax_c - prev_c) > 0 THEN 1.0 ELSE 0.0 END) AS changed_share
+         FROM r WHERE prev_h = horizon_days + 1 GROUP BY 1, 2, 3""",
     "trailing_window": """SELECT * FROM observation_feed
          WHERE CAST(time AS DATE) BETWEEN DATE '2029-06-30' - 30 AND DATE '2029-06-30' - 1""",
     "normalize_observations": """SELECT ingest_seq, location_id, CAST(time AS DATE) AS date, tmax AS tmax_c
