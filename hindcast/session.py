@@ -53,13 +53,15 @@ def shared_dir(spark: SparkSession) -> str:
     When the session names none (a local run), a fresh folder is made and
     registered as the checkpoint folder, so that later calls agree.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not d:
-        d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        d = sc.getCheckpointDir()
     if not d:
         d = tempfile.mkdtemp(prefix="hindcast-")
         spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
     return d
 
 

@@ -175,3 +175,11 @@ def test_scale_conf_bounds_partitions():
     big = scale_conf(100 << 40, 8000)
     assert small["spark.sql.shuffle.partitions"] == "24"
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
+
+
+def test_shared_dir_uses_the_session_setting(spark):
+    from hindcast.session import job_dir, shared_dir
+
+    d = shared_dir(spark)
+    assert d == spark.conf.get("spark.checkpoint.dir")
+    assert job_dir(spark, "x").startswith(d) and job_dir(spark, "x") != job_dir(spark, "x")
