@@ -188,10 +188,8 @@ def export_sorted_csv(spark: SparkSession, tables_dir: str, root: str | None = N
     root = _root(spark, "export_sorted_csv", root)
     fh = hi.forecast_history(q.Tables(spark, tables_dir).forecast_feed)
     cols = FORECASTS.fieldNames()
-    path = os.path.join(root, "forecasts_csv")
-    io.export_sorted_csv(fh.select(*cols), path, ("run_date", "target_date", "provider"))
-    text = io.number_lines(io.read_csv_text(spark, path, cols))
-    return text.select("line_no", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in cols])
+    folder = io.export_sorted_csv(fh.select(*cols), os.path.join(root, "forecasts_csv"), ("run_date", "target_date", "provider"))
+    return io.read_exported_csv(spark, folder, cols)
 
 
 # Ingestion jobs and score history --------------------------------------------------

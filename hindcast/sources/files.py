@@ -235,32 +235,51 @@ def upsert_months(
 
 
 def export_sorted_csv(df: DataFrame, path: str, sort: Sequence[str]) -> str:
-    """Write ``df`` as one CSV file with a header, in ascending order of the
-    sort columns present, nulls last; dates as yyyy-mm-dd, null as empty.
-
-    The file goes to a new version folder under ``path``, which is
-    returned. The sort is a distributed range sort; only the final write
-    of the one file runs in a single task, which a single-file export
-    requires.
+    """Export ``df`` as CSV text with a header, in ascending order of the sort
+    columns present, nulls last; dates as yyyy-mm-dd, null as an empty cell.
+
+    The export is written in parallel: rows are rendered as CSV lines,
+    range-partitioned on the sort key and sorted within each part, and the
+    header line sorts before every row, so it opens the first part only.
+    The part files, taken in name order, are one CSV file (concatenate them,
+    or let HDFS join them without copying); no task handles the whole
+    export. Returns the new version folder under ``path``.
     """
     path = new_version_path(df.sparkSession, path)
-    keys = [F.asc_nulls_last(c) for c in sort if c in df.columns]
+    cols = df.columns
     out = df
     for name, dtype in df.dtypes:
         if dtype == "date":
             out = out.withColumn(name, F.date_format(name, "yyyy-MM-dd"))
-    (
-        out.orderBy(*keys)
-        .coalesce(1)
-        .write.mode("errorifexists")
-        .option("header", True)
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .csv(path)
+    lines = out.select(
+        F.lit(1).alias("_part"),
+        *[F.col(c) for c in sort if c in cols],
+        F.to_csv(F.struct(*[F.col(f"`{c}`") for c in cols])).alias("value"),
     )
+    header = df.sparkSession.createDataFrame([(",".join(cols),)], "value string").select(
+        F.lit(0).alias("_part"), *[F.lit(None).cast(dict(out.dtypes)[c]).alias(c) for c in sort if c in cols], "value"
+    )
+    keys = [F.asc("_part"), *[F.asc_nulls_last(c) for c in sort if c in cols]]
+    header.unionByName(lines).orderBy(*keys).select("value").write.mode("errorifexists").text(path)
     return path
 
 
+def read_exported_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Read an export written by ``export_sorted_csv`` back as text cells.
+
+    Lines are numbered in file order (header excluded) and each line is
+    parsed with the CSV rules into string columns; empty cells stay empty.
+    """
+    numbered = number_lines(spark.read.text(path))
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    body = numbered.filter(F.col("line_no") > 1)
+    parsed = body.select(
+        (F.col("line_no") - 1).alias("line_no"),
+        F.from_csv("value", schema, {"nullValue": "\u0000", "emptyValue": ""}).alias("_r"),
+    )
+    return parsed.select("line_no", *[F.coalesce(F.col(f"_r.`{c}`"), F.lit("")).alias(c) for c in columns])
+
+
 def number_lines(df: DataFrame) -> DataFrame:
     """Add ``line_no``: the position of each row in its files, counting from 1.
 

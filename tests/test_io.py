@@ -45,6 +45,30 @@ def test_export_sorted_csv_line_order(spark):
     assert keys == sorted(keys)
 
 
+def test_export_parts_concatenate_to_one_csv(spark):
+    import csv
+    import glob
+
+    from hindcast.operators import history as hi
+    from hindcast.sources.tables import Tables
+
+    fh = hi.forecast_history(Tables(spark, data_dir("sf0.001")).forecast_feed).select(*FORECASTS.fieldNames())
+    folder = files.export_sorted_csv(fh.repartition(5), os.path.join(scratch(), "csv"), ("run_date", "target_date", "provider"))
+    text = "".join(open(p).read() for p in sorted(glob.glob(os.path.join(folder, "part-*"))))
+    rows = list(csv.reader(text.splitlines()))
+    assert rows[0] == FORECASTS.fieldNames() and len(rows) - 1 == fh.count()
+    assert all(r != rows[0] for r in rows[1:])
+    keys = [(r[2], r[3], r[1]) for r in rows[1:]]
+    assert keys == sorted(keys, key=lambda k: tuple((v == "", v) for v in k))
+    want = sorted(
+        tuple("" if v is None else (v.isoformat() if hasattr(v, "isoformat") else str(v)) for v in r)
+        for r in fh.collect()
+    )
+    got = sorted(tuple(r) for r in rows[1:])
+    assert [g[:5] for g in got] == [w[:5] for w in want]
+    assert all((a == "" and b == "") or float(a) == float(b) for (a, b) in ((g[5], w[5]) for g, w in zip(got, want)))
+
+
 def test_history_csv_binds_by_name_and_absent_is_none(spark):
     path = os.path.join(scratch(), "f.csv")
     with open(path, "w") as fh:
