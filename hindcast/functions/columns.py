@@ -79,21 +79,3 @@ def lenient_number(c: Column | str) -> Column:
     num = F.regexp_extract(t, LEADING_NUMBER, 1)
     d = F.when(num != "", num.try_cast("double"))
     return F.when(~d.isin(float("inf"), float("-inf")), d)
-
-
-def strict_number(c: Column | str) -> Column:
-    """A string that is one decimal number (white space allowed), else NULL."""
-    c = col_(c)
-    return F.when(c.rlike(WHOLE_NUMBER), F.trim(c).try_cast("double"))
-
-
-def is_bad_number(c: Column | str) -> Column:
-    """Present text that is not a decimal number."""
-    c = col_(c)
-    return c.isNotNull() & ~c.rlike(WHOLE_NUMBER)
-
-
-def is_bad_date(c: Column | str) -> Column:
-    """Present text that is not a real yyyy-mm-dd date."""
-    c = col_(c)
-    return c.isNotNull() & iso_date(c, trim=False).isNull()

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from hindcast.functions.columns import (
     clean_provider,
-    is_number,
     iso_date,
     lenient_number,
     ntz_date,
@@ -174,9 +173,3 @@ def feed_contract_violations(forecast_feed: DataFrame, observation_feed: DataFra
     obs = observation_feed.select("location_id", ntz_date("time").alias("date"), "tmax")
     ac = contract_violations(obs, "actuals", ("location_id", "date", "tmax"), ("location_id", "date"))
     return fc.unionByName(ac)
-
-
-def valid_forecast_rows(forecast_feed: DataFrame) -> DataFrame:
-    """Feed rows with a numeric forecast, providers cleaned."""
-    return forecast_feed.filter(is_number("tmax_c")).withColumn("provider", clean_provider("provider"))
-

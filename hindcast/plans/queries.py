@@ -100,11 +100,6 @@ def ranking_by_location_horizon(spark: SparkSession, tables_dir: str) -> DataFra
     return sc.provider_ranking(detailed(spark, tables_dir), ("location_id", "horizon_days"))
 
 
-def evaluation_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Providers ranked per horizon over the whole history."""
-    return sc.provider_ranking(detailed(spark, tables_dir), ("horizon_days",))
-
-
 def daily_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sc.daily_wins(detailed(spark, tables_dir))
 

@@ -189,3 +189,9 @@ def test_month_tables_rewrite_only_touched_months(spark):
     assert files.current_partitions(spark, root, "month")["2030-02-01"].endswith("v=1")
     rows = {(r.date, r.tmax_c) for r in files.read_months(spark, root, first.schema).collect()}
     assert rows == {(dt.date(2030, 1, 5), 1.0), (dt.date(2030, 2, 5), 3.0)}
+
+
+def test_write_report_writes_text(spark):
+    path = jobs.write_report(spark, data_dir("sf0.001"), root=scratch())
+    text = "".join(r.value + "\n" for r in spark.read.text(path).collect())
+    assert text.startswith("# Forecast evaluation") and "## Horizon 3 days" in text
