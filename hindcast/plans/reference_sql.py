@@ -439,4 +439,8 @@ def reference_sql(name: str) -> str:
 
 def reference_sql_all() -> dict[str, str]:
     """Reference SQL of every registered query that has one."""
-    return {k: v for k, v in SQL.items() if k != "forecast_history_rows"}
+    from hindcast.plans.payload_sql import PAYLOAD_SQL
+
+    out = {k: v for k, v in SQL.items() if k != "forecast_history_rows"}
+    out.update(PAYLOAD_SQL)
+    return out

@@ -5,8 +5,9 @@ from compare import assert_same_rows, duck_frame
 from conftest import data_dir
 from library_queries import QUERY_FUNCTIONS
 
-from hindcast.plans.reference_sql import SQL
+from hindcast.plans.reference_sql import reference_sql_all
 
+SQL = reference_sql_all()
 # Slow queries run on the smallest folder only.
 SLOW = {"leaderboard_history"}
 NAMES = sorted(n for n in SQL if n in QUERY_FUNCTIONS)
