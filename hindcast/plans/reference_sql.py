@@ -260,6 +260,24 @@ SQL: dict[str, str] = {
                 avg(abs(tmax_c - prev_c)) AS mean_abs_change_c,
                 avg(CASE WHEN abs(tmax_c - prev_c) > 0 THEN 1.0 ELSE 0.0 END) AS changed_share
          FROM r WHERE prev_h = horizon_days + 1 GROUP BY 1, 2, 3""",
+    "pairwise_sign_test": HISTORIES
+    + """, e AS (SELECT location_id, horizon_days, target_date, provider, abs_error_c FROM det WHERE abs_error_c IS NOT NULL),
+           pr AS (SELECT a.horizon_days, a.provider AS provider_a, b.provider AS provider_b, a.abs_error_c AS ea,
+                         b.abs_error_c AS eb
+                  FROM e a JOIN e b ON a.location_id = b.location_id AND a.horizon_days = b.horizon_days
+                   AND a.target_date = b.target_date AND a.provider < b.provider),
+           g AS (SELECT horizon_days, provider_a, provider_b, count(*) AS n_common,
+                        count(*) FILTER (WHERE ea < eb) AS a_better, count(*) FILTER (WHERE eb < ea) AS b_better,
+                        count(*) FILTER (WHERE ea = eb) AS ties, avg(ea - eb) AS mean_diff_c
+                 FROM pr GROUP BY 1, 2, 3),
+           t AS (SELECT horizon_days, provider_a, provider_b, least(a_better, b_better) AS k, a_better + b_better AS m FROM g),
+           p AS (SELECT horizon_days, provider_a, provider_b,
+                        CASE WHEN m = 0 THEN 1.0 ELSE least(1.0, 2 * sum(exp(lgamma(m + 1) - lgamma(i + 1)
+                             - lgamma(m - i + 1) - m * ln(2)))) END AS p_value
+                 FROM t, range(CAST(k + 1 AS BIGINT)) r(i) GROUP BY horizon_days, provider_a, provider_b, m)
+         SELECT g.horizon_days, g.provider_a, g.provider_b, g.n_common, g.a_better, g.b_better, g.ties, g.mean_diff_c,
+                p.p_value
+         FROM g JOIN p USING (horizon_days, provider_a, provider_b)""",
     "trailing_window": """SELECT * FROM observation_feed
          WHERE CAST(time AS DATE) BETWEEN DATE '2029-06-30' - 30 AND DATE '2029-06-30' - 1""",
     "normalize_observations": """SELECT ingest_seq, location_id, CAST(time AS DATE) AS date, tmax AS tmax_c
