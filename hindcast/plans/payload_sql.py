@@ -155,3 +155,40 @@ PAYLOAD_SQL = {
     **{f"flatten_{p.replace('-', '_')}": _flatten(p) for p in
        ("open-meteo", "weatherapi", "openweathermap", "visualcrossing", "tomorrow")},
 }
+
+
+def _daily_cycle(as_of: str = "2029-06-30") -> str:
+    """The day's MAE snapshot: feed landed by the day plus the day's records."""
+    day = f"DATE '{as_of}'"
+    return f"""
+WITH o AS ({_outcomes((3,))}),
+rec AS (SELECT * FROM (
+          SELECT location_id, provider, run_date, target_date, horizon_days, tmax_c,
+                 row_number() OVER (PARTITION BY location_id, provider, run_date, target_date, horizon_days
+                                    ORDER BY ingest_seq DESC) AS rn
+          FROM o WHERE reason IS NULL AND run_date = {day}) WHERE rn = 1),
+fe AS (SELECT * FROM (
+         SELECT location_id, provider, run_date, target_date, horizon_days,
+                CASE WHEN isnan(tmax_c) THEN NULL ELSE tmax_c END AS tmax_c,
+                row_number() OVER (PARTITION BY location_id, provider, run_date, target_date, horizon_days
+                                   ORDER BY ingest_seq DESC) AS rn
+         FROM forecast_feed WHERE CAST(timezone('UTC', landed_at) AS DATE) <= {day}) WHERE rn = 1),
+fh AS (SELECT location_id, provider, run_date, target_date, horizon_days, tmax_c FROM rec
+       UNION ALL
+       SELECT f.location_id, f.provider, f.run_date, f.target_date, f.horizon_days, f.tmax_c FROM fe f
+       WHERE NOT EXISTS (SELECT 1 FROM rec r WHERE r.location_id = f.location_id AND r.provider = f.provider
+                           AND r.run_date = f.run_date AND r.target_date = f.target_date
+                           AND r.horizon_days = f.horizon_days)),
+acc AS (SELECT ingest_seq, location_id, CAST(time AS DATE) AS date, tmax AS tmax_c FROM observation_feed
+        WHERE landed_on <= {day} AND CAST(time AS DATE) BETWEEN landed_on - 30 AND landed_on - 1
+          AND tmax IS NOT NULL AND NOT isnan(tmax)),
+ah AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY location_id, date ORDER BY ingest_seq DESC) AS rn
+                      FROM acc) WHERE rn = 1),
+det AS (SELECT f.provider, abs(f.tmax_c - a.tmax_c) AS e FROM fh f
+        JOIN ah a ON f.location_id = a.location_id AND f.target_date = a.date)
+SELECT provider, {day} AS evaluation_run_date, avg(e) AS mae_c, CAST(count(*) AS INTEGER) AS observations_count
+FROM det GROUP BY provider
+"""
+
+
+PAYLOAD_SQL["daily_cycle"] = _daily_cycle()
