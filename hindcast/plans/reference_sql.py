@@ -278,6 +278,20 @@ SQL: dict[str, str] = {
          SELECT g.horizon_days, g.provider_a, g.provider_b, g.n_common, g.a_better, g.b_better, g.ties, g.mean_diff_c,
                 p.p_value
          FROM g JOIN p USING (horizon_days, provider_a, provider_b)""",
+    "dashboard_refresh": HISTORIES + ", " + CLEANED_DETAIL + ", " + SUMMARY
+    + """, fn AS (SELECT * FROM fh WHERE tmax_c IS NOT NULL),
+           locs AS (SELECT location_id FROM fn UNION SELECT location_id FROM acc UNION SELECT location_id FROM cd
+                    UNION SELECT location_id FROM summary_export),
+           w AS (SELECT *, min(abs_error_c) OVER (PARTITION BY location_id, target_date) AS best FROM cd),
+           wins AS (SELECT DISTINCT location_id, provider FROM w WHERE abs(abs_error_c - best) < 1e-9),
+           trend AS (SELECT DISTINCT location_id, provider, target_date FROM cd)
+         SELECT 'clean_detailed' AS dataset, count(*) AS rows FROM cd
+         UNION ALL SELECT 'provider_universe', count(*) FROM universe
+         UNION ALL SELECT 'reconciled_ranking', count(*) FROM recon
+         UNION ALL SELECT 'provider_coverage', count(*) FROM universe
+         UNION ALL SELECT 'readiness', count(*) FROM locs
+         UNION ALL SELECT 'error_trend', count(*) FROM trend
+         UNION ALL SELECT 'daily_wins', count(*) FROM wins""",
     "trailing_window": """SELECT * FROM observation_feed
          WHERE CAST(time AS DATE) BETWEEN DATE '2029-06-30' - 30 AND DATE '2029-06-30' - 1""",
     "normalize_observations": """SELECT ingest_seq, location_id, CAST(time AS DATE) AS date, tmax AS tmax_c
