@@ -124,20 +124,24 @@ def write_partitions(df: DataFrame, root: str, column: str) -> int:
 
 
 def current_partitions(spark: SparkSession, root: str, column: str, values=None) -> dict[str, str]:
-    """Partition value -> folder of its newest committed version."""
+    """Partition value -> folder of its newest committed version.
+
+    One glob lists every version folder of every partition, so the cost
+    does not grow with one file-system call per partition.
+    """
     done = _committed(spark, root)
     wanted = None if values is None else {str(v) for v in values}
-    out = {}
-    for part in list_dir(spark, root):
-        if not part.startswith(f"{column}="):
-            continue
-        value = part.split("=", 1)[1]
-        if wanted is not None and value not in wanted:
+    pattern, fs = _fs_path(spark, f"{root}/{column}=*/v=*")
+    found = fs.globStatus(pattern) or []
+    best: dict[str, int] = {}
+    for status in found:
+        path = status.getPath()
+        version = str(path.getName())[2:]
+        value = str(path.getParent().getName()).split("=", 1)[1]
+        if not version.isdigit() or int(version) not in done or (wanted is not None and value not in wanted):
             continue
-        vs = [int(v[2:]) for v in list_dir(spark, f"{root}/{part}") if v.startswith("v=") and int(v[2:]) in done]
-        if vs:
-            out[value] = f"{root}/{part}/v={max(vs)}"
-    return out
+        best[value] = max(best.get(value, -1), int(version))
+    return {value: f"{root}/{column}={value}/v={v}" for value, v in sorted(best.items())}
 
 
 def read_partitions(
