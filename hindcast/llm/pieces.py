@@ -11,12 +11,13 @@ that are sure to be letters (accented Latin ones).
 from __future__ import annotations
 
 import os
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from hindcast.llm.words import LOWER, Block, find_words
+from hindcast.llm.words import IS_SPACE, LOWER, Block, find_words
 
 LETTER, DIGIT, OTHER, APART = 1, 2, 3, 4  # APART: bytes that are not judged
 
@@ -51,16 +52,13 @@ def cut_pieces(block: Block) -> Pieces:
     cuts = (left != right) & (left != APART) & (right != APART) | (left == DIGIT) | (right == DIGIT)
     is_start = np.zeros(len(data), bool)
     is_start[1:] = cuts
-    solid = np.zeros(len(data) + 1, np.int8)
-    solid[words.start] = 1
-    np.subtract.at(solid, words.end, 1)
-    inside = np.cumsum(solid[:-1], dtype=np.int8) > 0
+    inside = ~IS_SPACE[data]
     is_start &= inside
     is_start[words.start] = True
     start = np.flatnonzero(is_start)
     letters = np.ascontiguousarray(data[inside])
     # Without the white space, a piece ends where the next one starts.
-    ends = np.append(np.cumsum(inside)[start] - 1, len(letters)).astype(np.int32)
+    ends = np.append(np.cumsum(inside, dtype=np.int32)[start] - 1, len(letters)).astype(np.int32)
     pieces = pa.StringArray.from_buffers(len(start), pa.py_buffer(ends), pa.py_buffer(letters)).dictionary_encode()
     text = np.searchsorted(block.offsets, start, "right") - 1
     return Pieces(start, text, pieces.indices.to_numpy(), pieces.dictionary)
@@ -72,41 +70,54 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
+# How byte-level models write each byte: printable ones as they are, others from U+0100 on.
+SHOWN = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+HIDDEN = [b for b in range(256) if b not in SHOWN]
+BYTE_SIGNS = {b: 0x100 + k for k, b in enumerate(HIDDEN)}
+
+
 class PieceEncoder:
-    """Token ids of distinct pieces, from the file content of a ``tokenizers`` model."""
+    """Token ids of distinct pieces, from the file content of a ``tokenizers`` model.
+
+    Words of Latin letters are single pre-tokens that no normalization
+    changes, so they go straight to the merge model.
+    """
+
+    BATCH = 2_000
+    MOST_KNOWN = 250_000
 
     def __init__(self, model: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.known: dict[str, bytes] = {}  # ids of pieces, as 32-bit integers
+
+    def learn(self, words: list[str]) -> None:
+        """Encode pieces that are not known yet."""
+        merge = self.tokenizer.model.tokenize
+        rest = []
+        for w in words:
+            if w.isalpha() and (w.isascii() or max(w) < "\u0100"):
+                signs = w if w.isascii() else w.lower().encode().decode("latin-1").translate(BYTE_SIGNS)
+                tokens = merge(signs)
+                self.known[w] = array("I", [t.id for t in tokens]).tobytes()
+            else:
+                rest.append(w)
+        for w, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self.known[w] = array("I", found.ids).tobytes()
 
     def encode(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and how many each piece has."""
-        words = distinct.to_pylist()
-        lengths = np.zeros(len(words), np.int64)
-        plain = np.array([w.isascii() and w.isalpha() for w in words], bool)
-        found = []
-        # Letters make one pre-token, whose last id closes a word: these can be
-        # encoded many at a time. Other pieces are encoded by themselves.
-        at = np.flatnonzero(plain)
-        lines = [" ".join([words[i] for i in at[k : k + 1000]]) for k in range(0, len(at), 1000)]
-        many = [e.ids for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
-        ids = np.array([i for x in many for i in x], np.uint32)
-        ends = np.flatnonzero(self.closes[ids]) + 1
-        lengths[at] = np.diff(ends, prepend=0)
-        found.append(ids)
-        rest = np.flatnonzero(~plain)
-        single = [e.ids for e in self.tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)]
-        lengths[rest] = [len(x) for x in single]
-        found.append(np.array([i for x in single for i in x], np.uint32))
-        order = np.concatenate([at, rest])
-        starts = np.zeros(len(words), np.int64)
-        starts[order] = np.cumsum(lengths[order]) - lengths[order]
-        return np.concatenate(found)[spread(starts, lengths)], lengths
+        found: list[bytes] = []
+        for at in range(0, len(distinct), self.BATCH):
+            words = distinct.slice(at, self.BATCH).to_pylist()
+            if len(self.known) > self.MOST_KNOWN:
+                self.known.clear()
+            self.learn([w for w in words if w not in self.known])
+            found += [self.known[w] for w in words]
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        return np.frombuffer(b"".join(found), np.uint32), lengths
 
 
 def encode_block(block: Block, encoder: PieceEncoder) -> tuple[np.ndarray, np.ndarray]:

@@ -143,7 +143,7 @@ def count_edited(docs: DataFrame, find_edits: Callable[[Block], list[Edit]], mod
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model)
         for batch in batches:
-            for block in text_blocks(batch.column(1), 8 << 20):
+            for block in text_blocks(batch.column(1), 4 << 20):
                 found = recount(block, find_edits(block), encoder)
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -36,7 +36,7 @@ from hindcast.llm.words import text_blocks
 from hindcast.session import job_dir
 
 CHUNK_IDS = 1 << 16
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 4 << 20
 END_ID = 1
 
 
