@@ -8,6 +8,7 @@ rows or over partitions the match join already provides.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -262,19 +263,22 @@ def forecast_revisions(forecast_feed: DataFrame) -> DataFrame:
 def binomial_two_sided_p(k: np.ndarray, m: np.ndarray) -> np.ndarray:
     """min(1, 2 P(X <= k)) for X ~ Binomial(m, 1/2); 1 when m is 0.
 
-    The tail is summed in log space from log C(m, i), built by a cumulative
-    sum, so large m neither overflows nor loses the small tail.
+    The tail is summed in log space from its largest term, i = k, downwards.
+    Terms more than ten times sqrt(m) below k no longer count, so memory grows
+    with the square root of m only.
     """
     out = np.ones(len(k), dtype="float64")
     for idx, (ki, mi) in enumerate(zip(k, m)):
         if mi is None or ki is None or mi <= 0 or pd.isna(mi) or pd.isna(ki):
             continue
         ki, mi = int(ki), int(mi)
-        i = np.arange(1, ki + 1, dtype="float64")
-        log_c = np.concatenate(([0.0], np.cumsum(np.log((mi - i + 1) / i))))
-        log_terms = log_c - mi * np.log(2.0)
-        top = log_terms.max()
-        tail = np.exp(top) * np.exp(log_terms - top).sum()
+        ki = min(ki, mi)
+        if 2 * ki >= mi:
+            continue  # half of the tail or more: the doubled value is 1
+        i = np.arange(ki, max(0, ki - int(10 * mi**0.5) - 50), -1, dtype="float64")
+        steps = np.concatenate(([0.0], np.cumsum(np.log(i / (mi - i + 1)))))
+        top = math.lgamma(mi + 1) - math.lgamma(ki + 1) - math.lgamma(mi - ki + 1) - mi * math.log(2.0)
+        tail = math.exp(top) * np.exp(steps).sum()
         out[idx] = min(1.0, 2.0 * tail)
     return out
 

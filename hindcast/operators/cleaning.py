@@ -21,7 +21,6 @@ from hindcast.functions.columns import (
     ntz_date,
 )
 from hindcast.schemas import FORECAST_KEY
-from hindcast.sources.tables import spread
 
 
 def _passthrough(df: DataFrame, cleaned: Sequence[str]) -> list[str]:
@@ -67,7 +66,6 @@ def read_detailed(strings: DataFrame) -> DataFrame:
     """
     f = lenient_number("forecast_tmax_c")
     a = lenient_number("actual_tmax_c")
-    strings = spread(strings)
     out = strings.select(
         *_passthrough(strings, ("provider", "run_date", "target_date", "forecast_tmax_c", "actual_tmax_c", "abs_error_c")),
         clean_provider("provider").alias("provider"),

@@ -474,16 +474,22 @@ def leaderboard_history(
         done = io.current_partitions(spark, out_path, "evaluation_month")
         if done:
             first = max(first, max(done))
-    t = q.Tables(spark, tables_dir)
-    if first <= end:
-        frame = leaderboard_history_frame(t.forecast_feed, t.observation_feed, start, end)
-        frame = frame.filter(F.col("evaluation_date") >= F.lit(first).cast("date"))
-        io.write_partitions(frame.withColumn("evaluation_month", F.trunc("evaluation_date", "month")), out_path,
-                            "evaluation_month")
     schema = StructType.fromJson({"type": "struct", "fields": [
         {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in (
             ("evaluation_date", "date"), ("horizon_days", "integer"), ("provider", "string"), ("rank", "integer"),
             ("observations_count", "long"), ("mae_c", "double"))]})
+    t = q.Tables(spark, tables_dir)
+    if first <= end:
+        day, month = F.col("evaluation_date"), F.trunc("evaluation_date", "month")
+        frame = leaderboard_history_frame(t.forecast_feed, t.observation_feed, first, end)
+        if io.current_partitions(spark, out_path, "evaluation_month"):
+            # A month is written whole: its stored days outside this run stay.
+            stored = io.read_partitions(spark, out_path, schema, "evaluation_month", DateType())
+            outside = stored.filter((day < F.lit(first).cast("date")) | (day > F.lit(end).cast("date"))).filter(
+                month.between(F.trunc(F.lit(first).cast("date"), "month"), F.lit(end).cast("date"))
+            )
+            frame = frame.unionByName(outside.select(*frame.columns))
+        io.write_partitions(frame.withColumn("evaluation_month", month), out_path, "evaluation_month")
     back = io.read_partitions(spark, out_path, schema, "evaluation_month", DateType())
     return back.select("evaluation_date", "horizon_days", "provider", "rank", "observations_count", "mae_c")
 

@@ -114,7 +114,7 @@ def write_partitions(df: DataFrame, root: str, column: str) -> int:
     version = _next_version(spark, root)
     (
         df.withColumn("v", F.lit(version))
-        .repartition(column)
+        .hint("rebalance", column)
         .write.mode("append")
         .partitionBy(column, "v")
         .parquet(root)
@@ -352,8 +352,8 @@ def scan_lenient_csv(spark: SparkSession, path: str, columns: Sequence[str]) ->
     Handles a byte-order mark, CRLF line ends, doubled quotes and quoted
     newlines (so each file is read whole, in one task per file), short rows
     (missing cells become empty) and long rows (extra cells are ignored).
-    Rows whose cells are all empty are dropped; rows keep file order. A
-    line break inside a quoted cell comes back as LF whatever its ending.
+    Rows whose cells are all empty are dropped; rows keep file order. Line
+    breaks inside a quoted cell stay as they are.
     """
     from hindcast.functions.columns import unicode_trim
 
@@ -361,6 +361,7 @@ def scan_lenient_csv(spark: SparkSession, path: str, columns: Sequence[str]) ->
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("multiLine", True)
+        .option("lineSep", "\n")
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .option("encoding", "UTF-8")

@@ -24,18 +24,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df.select(*schema.fieldNames())
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan narrower than the cluster before CPU-heavy parsing.
-
-    A few large files (or one row group) give fewer splits than cores; a
-    round-robin repartition then lets every core work. A scan that already
-    has enough splits is left alone, so large inputs never pay for the
-    extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 class Tables:
     """Lazy access to the feeds of one folder: ``Tables(spark, d).forecast_feed``."""
 

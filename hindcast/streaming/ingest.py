@@ -312,7 +312,7 @@ def evaluation_stream(
                 )
             ).select("location_id", "tmax_c", "ingest_seq", F.col("date").alias("day"), _month("date").alias("month"))
             for df, part in ((f, "forecast_store"), (o, "actual_store")):
-                _write_batch(df.repartition("month"), out_root, part, batch_id, ("month",))
+                _write_batch(df.hint("rebalance", "month"), out_root, part, batch_id, ("month",))
             touched = f.select("location_id", "day", "month").union(o.select("location_id", "day", "month")).distinct()
             touched_path = _write_batch(touched, out_root, "touched", batch_id)
         finally:
@@ -336,7 +336,9 @@ def evaluation_stream(
             "ingest_seq",
         )
         det = sc.abs_error(sc.match_actuals(fh, ah)).withColumn("month", _month("target_date"))
-        new = s.read.parquet(_write_batch(det.repartition("month"), out_root, "detailed", batch_id, ("month",)))
+        # A batch without matches writes no files, so the schema is given.
+        stored = _write_batch(det.hint("rebalance", "month"), out_root, "detailed", batch_id, ("month",))
+        new = s.read.schema(DETAILED_STORE + ", month date").parquet(stored)
         prev = _current_detailed(s, out_root, months, before=batch_id).join(
             keys.withColumnRenamed("day", "target_date"), ["location_id", "target_date"], "left_semi"
         )

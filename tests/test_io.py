@@ -97,8 +97,7 @@ def test_lenient_csv_reads_untidy_text(spark):
     assert [r.line_no for r in rows] == ["1", "2", "3"]
     assert rows[0].provider == "Open-Meteo" and rows[0].forecast_tmax_c == "1,5"
     assert rows[0].actual_tmax_c == 'he said "hot"'
-    # Spark's reader returns a line break inside quotes as LF, whatever its ending.
-    assert rows[1].provider == "multi\nline" and rows[1].actual_tmax_c == ""
+    assert rows[1].provider == "multi\r\nline" and rows[1].actual_tmax_c == ""
     assert rows[2].abs_error_c == "3"
 
 
