@@ -136,8 +136,9 @@ def repeated_strings(docs: DataFrame, keep_first: bool = False) -> DataFrame:
     likely = docs.join(F.broadcast(asked.select(_bucket().alias("bucket")).distinct()), _bucket() == F.col("bucket"), "left_semi")
     _strings(likely.select("doc_id", "text").join(asked, "doc_id")).write.parquet(os.path.join(root, "strings"))
     strings = spark.read.schema("doc_id long, low long, string long").parquet(os.path.join(root, "strings"))
-    several = strings.groupBy("string").agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")
-    single = strings.join(several.select("string", "first"), "string")
+    first = [F.min(place).alias("first")] if keep_first else []
+    several = strings.groupBy("string").agg(F.count("*").alias("copies"), *first).where("copies > 1").drop("copies")
+    single = strings.join(several, "string")
     if keep_first:
         single = single.where(place != F.col("first"))
     return same.union(single.select("doc_id", "low", F.lit(1).cast("long")))
