@@ -8,8 +8,10 @@ are brought together by their content instead:
    anchor. Equal strings have equal anchors. Neighbouring strings share one, so
    a text falls into spans of about 170 strings, and one row stands for a span.
 2. Spans that are equal as a whole repeat as a whole.
-3. Spans with one anchor that differ somewhere are compared string by string,
-   one span for each different content.
+3. Of spans with one anchor that differ somewhere, one for each content is cut
+   into blocks of 16 strings, which are compared in the same way: equal blocks
+   repeat as a whole, and blocks that share only the bytes common to all their
+   strings are compared string by string.
 
 All counting is by hash, so a passage that stands in many documents is summed
 up before it moves.
@@ -31,6 +33,7 @@ from hindcast.session import job_dir
 
 LENGTH = 400
 ANCHOR = 64
+BLOCK_STRINGS = 16
 # Documents are first matched by a hash with this many values, which every task can hold.
 BUCKETS = 1 << 17
 BACK = np.uint64(pow(int(STEP), -1, 1 << 64))
@@ -51,11 +54,15 @@ class RunHashes:
 
 
 def find_spans(block: Block) -> tuple[np.ndarray, ...]:
-    """Spans of a block: text, first string's place in it, number of strings, anchor's and whole span's hash."""
+    """Spans of a block.
+
+    Text, first string's place in it, number of strings, bytes from there to the
+    anchor, hashes of the anchor and of the whole span.
+    """
     n = len(block.data) - LENGTH + 1
     sizes = np.diff(block.offsets)
     if n <= 0 or sizes.max() < LENGTH:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(6))
     hashes = RunHashes(block.data)
     place = np.arange(len(block.data) - ANCHOR + 1)
     anchors = hashes.of(place, place + ANCHOR)
@@ -75,7 +82,12 @@ def find_spans(block: Block) -> tuple[np.ndarray, ...]:
     low, at = start[first], anchor[first]
     whole = hashes.of(low, low + count - 1 + LENGTH) ^ mix64((count << 32 | at - low).astype(np.uint64))
     text = np.searchsorted(block.offsets, low, "right") - 1
-    return text, low - block.offsets[text], count, anchors[at].view(np.int64), whole.view(np.int64)
+    return text, low - block.offsets[text], count, at - low, anchors[at].view(np.int64), whole.view(np.int64)
+
+
+SPAN_COLUMNS = "doc_id long, low long, n long, ahead long, anchor long, whole long"
+CONTENT_COLUMNS = "doc_id long, span long, n long, ahead long, content binary"
+PART_COLUMNS = "doc_id long, low long, n long, span long, anchor long, whole long"
 
 
 def _spans(docs: DataFrame) -> DataFrame:
@@ -84,36 +96,92 @@ def _spans(docs: DataFrame) -> DataFrame:
             for block in text_blocks(batch.column(1)):
                 text, *found = find_spans(block)
                 ids = batch.column(0).take(pa.array(text + block.first))
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, found)], names=["doc_id", "low", "n", "anchor", "whole"])
+                names = ["doc_id", "low", "n", "ahead", "anchor", "whole"]
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, found)], names=names)
 
-    return docs.select("doc_id", "text").mapInArrow(find, "doc_id long, low long, n long, anchor long, whole long")
+    return docs.select("doc_id", "text").mapInArrow(find, SPAN_COLUMNS)
 
 
-def _strings(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``low`` and ``string`` (hash) of every string in the ``spans`` of each document."""
+def _contents(docs: DataFrame) -> DataFrame:
+    """The bytes of the ``spans`` listed with each document."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                hashes = RunHashes(block.data)
                 lists = batch.column(2).slice(block.first, len(block))
                 spans, text = lists.flatten(), np.repeat(np.arange(len(block)), lists.value_lengths().to_numpy())
-                low, n = spans.field("low").to_numpy(), spans.field("n").to_numpy()
-                start = spread(low + block.offsets[text], n)
-                text = np.repeat(text, n)
+                low, n, ahead = (spans.field(name) for name in ("low", "n", "ahead"))
+                sizes = n.to_numpy() + LENGTH - 1
+                data = block.data[spread(low.to_numpy() + block.offsets[text], sizes)]
+                ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
+                content = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data)])
                 ids = batch.column(0).take(pa.array(text + block.first))
-                string = hashes.of(start, start + LENGTH).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(start - block.offsets[text]), pa.array(string)], names=["doc_id", "low", "string"]
-                )
+                names = ["doc_id", "span", "n", "ahead", "content"]
+                yield pa.RecordBatch.from_arrays([ids, low, n, ahead, content], names=names)
+
+    return docs.select("doc_id", "text", "spans").mapInArrow(find, CONTENT_COLUMNS)
+
 
-    return docs.select("doc_id", "text", "spans").mapInArrow(find, "doc_id long, low long, string long")
+def find_parts(data: np.ndarray, begin: np.ndarray, n: np.ndarray, ahead: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Cut runs of ``n`` strings from ``begin`` on into parts of at most ``size``, by their distance from the anchor.
+
+    Equal strings thus come to lie in parts of one number. Returned are each
+    part's run, first string in it, number of strings, the hash of the bytes that
+    any string of that part holds, and the hash of the whole part.
+    """
+    hashes = RunHashes(data)
+    lowest = (ahead - n + 1) // size
+    count = ahead // size - lowest + 1
+    run = np.repeat(np.arange(len(n)), count)
+    number = spread(lowest, count)
+    last = ahead[run] - number * size
+    first = last - size + 1
+    at = begin[run]
+    shared = hashes.of(at + last, at + first + LENGTH) ^ mix64(number.astype(np.uint64))
+    first, last = np.maximum(first, 0), np.minimum(last, n[run] - 1)
+    shape = (last - first) << 32 | ahead[run] - first
+    whole = hashes.of(at + first, at + last + LENGTH) ^ mix64(shape.astype(np.uint64))
+    return run, first, last - first + 1, shared.view(np.int64), whole.view(np.int64)
+
+
+def _parts(contents: DataFrame, size: int) -> DataFrame:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(k, 2000) for k in range(0, len(batch), 2000)):
+                ids, span, n, ahead, content, skip = part.columns
+                n, ahead, skip = (c.to_numpy() for c in (n, ahead, skip))
+                data = np.frombuffer(b"".join(content.to_pylist()), np.uint8)
+                sizes = n + LENGTH - 1
+                run, first, count, *hashes = find_parts(data, np.cumsum(sizes) - sizes, n, ahead, size)
+                low = span.to_numpy()[run] + skip[run] + first
+                columns = [ids.take(pa.array(run)), pa.array(low), pa.array(count), span.take(pa.array(run)), *map(pa.array, hashes)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "low", "n", "span", "anchor", "whole"])
+
+    return contents.select("doc_id", "span", "n", "ahead", "content", "skip").mapInArrow(find, PART_COLUMNS)
 
 
 def _bucket() -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS))
 
 
+def _copied(parts: DataFrame, keep_first: bool) -> DataFrame:
+    """``doc_id``, ``low`` and ``n`` of the parts whose whole content stands elsewhere too."""
+    place = F.struct("doc_id", "low")
+    first = [F.min(place).alias("first")] if keep_first else []
+    several = parts.groupBy("anchor", "whole").agg(F.count("*").alias("copies"), *first).where("copies > 1").drop("copies")
+    copied = parts.join(several, ["anchor", "whole"])
+    if keep_first:
+        copied = copied.where(place != F.col("first"))
+    return copied.select("doc_id", "low", "n")
+
+
+def _undecided(parts: DataFrame) -> DataFrame:
+    """The first part of each content, where one anchor has several contents."""
+    mixed = parts.groupBy("anchor").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a < b").select("anchor")
+    columns = [c for c in parts.columns if c not in ("anchor", "whole")]
+    return parts.join(mixed, "anchor", "left_semi").groupBy("anchor", "whole").agg(F.min(F.struct(*columns)).alias("first")).select("first.*")
+
+
 def repeated_strings(docs: DataFrame, keep_first: bool = False) -> DataFrame:
     """Runs of strings that also start elsewhere: ``doc_id``, ``low`` (byte of the first) and ``n``.
 
@@ -121,27 +189,28 @@ def repeated_strings(docs: DataFrame, keep_first: bool = False) -> DataFrame:
     """
     spark = docs.sparkSession
     root = job_dir(spark, "repeats")
-    _spans(docs).write.parquet(os.path.join(root, "spans"))
-    spans = spark.read.schema("doc_id long, low long, n long, anchor long, whole long").parquet(os.path.join(root, "spans"))
-    place = F.struct("doc_id", "low")
-    classes = spans.groupBy("anchor", "whole").agg(F.count("*").alias("copies"), F.min(place).alias("first"), F.first("n").alias("n"))
-    same = spans.join(classes.where("copies > 1").select("whole", "anchor", "first"), ["anchor", "whole"])
-    if keep_first:
-        same = same.where(place != F.col("first"))
-    same = same.select("doc_id", "low", "n")
 
-    mixed = classes.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1").select("anchor")
-    asked = classes.join(mixed, "anchor", "left_semi").select("first.*", "n")
-    asked = asked.groupBy("doc_id").agg(F.collect_list(F.struct("low", "n")).alias("spans")).checkpoint()
+    def stored(rows: DataFrame, name: str, columns: str) -> DataFrame:
+        rows.write.parquet(os.path.join(root, name))
+        return spark.read.schema(columns).parquet(os.path.join(root, name))
+
+    spans = stored(_spans(docs), "spans", SPAN_COLUMNS)
+    asked = _undecided(spans).groupBy("doc_id").agg(F.collect_list(F.struct("low", "n", "ahead")).alias("spans")).checkpoint()
     likely = docs.join(F.broadcast(asked.select(_bucket().alias("bucket")).distinct()), _bucket() == F.col("bucket"), "left_semi")
-    _strings(likely.select("doc_id", "text").join(asked, "doc_id")).write.parquet(os.path.join(root, "strings"))
-    strings = spark.read.schema("doc_id long, low long, string long").parquet(os.path.join(root, "strings"))
-    first = [F.min(place).alias("first")] if keep_first else []
-    several = strings.groupBy("string").agg(F.count("*").alias("copies"), *first).where("copies > 1").drop("copies")
-    single = strings.join(several, "string")
-    if keep_first:
-        single = single.where(place != F.col("first"))
-    return same.union(single.select("doc_id", "low", F.lit(1).cast("long")))
+    contents = stored(_contents(likely.select("doc_id", "text").join(asked, "doc_id")), "contents", CONTENT_COLUMNS)
+    blocks = stored(_parts(contents.withColumn("skip", F.lit(0).cast("long")), BLOCK_STRINGS), "blocks", PART_COLUMNS)
+
+    open_blocks = _undecided(blocks).select("doc_id", "span", (F.col("low") - F.col("span")).alias("skip"), F.col("n").alias("strings"))
+    cut = contents.join(open_blocks, ["doc_id", "span"]).select(
+        "doc_id",
+        "span",
+        F.col("strings").alias("n"),
+        (F.col("ahead") - F.col("skip")).alias("ahead"),
+        F.substring("content", F.col("skip").cast("int") + 1, F.col("strings").cast("int") + LENGTH - 1).alias("content"),
+        "skip",
+    )
+    strings = stored(_parts(cut, 1), "strings", PART_COLUMNS)
+    return _copied(spans, keep_first).union(_copied(blocks, keep_first)).union(_copied(strings, keep_first))
 
 
 def cut_repeats(docs: DataFrame, keep_first: bool = False) -> DataFrame:
