@@ -168,18 +168,21 @@ def _copied(parts: DataFrame, keep_first: bool) -> DataFrame:
     """``doc_id``, ``low`` and ``n`` of the parts whose whole content stands elsewhere too."""
     place = F.struct("doc_id", "low")
     first = [F.min(place).alias("first")] if keep_first else []
-    several = parts.groupBy("anchor", "whole").agg(F.count("*").alias("copies"), *first).where("copies > 1").drop("copies")
-    copied = parts.join(several, ["anchor", "whole"])
+    several = parts.groupBy("whole").agg(F.count("*").alias("copies"), *first).where("copies > 1").drop("copies")
+    copied = parts.join(several, "whole")
     if keep_first:
         copied = copied.where(place != F.col("first"))
     return copied.select("doc_id", "low", "n")
 
 
 def _undecided(parts: DataFrame) -> DataFrame:
-    """The first part of each content, where one anchor has several contents."""
+    """The first part of each content, where one anchor has several contents.
+
+    Copies are summed up before the anchors are looked at, as one anchor may stand in many documents.
+    """
     mixed = parts.groupBy("anchor").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a < b").select("anchor")
-    columns = [c for c in parts.columns if c not in ("anchor", "whole")]
-    return parts.join(mixed, "anchor", "left_semi").groupBy("anchor", "whole").agg(F.min(F.struct(*columns)).alias("first")).select("first.*")
+    place = F.struct(*[c for c in parts.columns if c != "whole"])
+    return parts.groupBy("whole").agg(F.min(place).alias("first")).select("first.*").join(mixed, "anchor", "left_semi").drop("anchor")
 
 
 def repeated_strings(docs: DataFrame, keep_first: bool = False) -> DataFrame:
