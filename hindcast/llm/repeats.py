@@ -164,25 +164,36 @@ def _bucket() -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS))
 
 
-def _copied(parts: DataFrame, keep_first: bool) -> DataFrame:
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written to ``path`` and read again.
+
+    A stored side of a join is dealt anew, so that adaptive execution can split a
+    key that holds many rows of the other side.
+    """
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _copied(parts: DataFrame, path: str, keep_first: bool) -> DataFrame:
     """``doc_id``, ``low`` and ``n`` of the parts whose whole content stands elsewhere too."""
     place = F.struct("doc_id", "low")
     first = [F.min(place).alias("first")] if keep_first else []
     several = parts.groupBy("whole").agg(F.count("*").alias("copies"), *first).where("copies > 1").drop("copies")
-    copied = parts.join(several, "whole")
+    copied = parts.join(_stored(several, f"{path}-several"), "whole")
     if keep_first:
         copied = copied.where(place != F.col("first"))
     return copied.select("doc_id", "low", "n")
 
 
-def _undecided(parts: DataFrame) -> DataFrame:
+def _undecided(parts: DataFrame, path: str) -> DataFrame:
     """The first part of each content, where one anchor has several contents.
 
     Copies are summed up before the anchors are looked at, as one anchor may stand in many documents.
     """
     mixed = parts.groupBy("anchor").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a < b").select("anchor")
     place = F.struct(*[c for c in parts.columns if c != "whole"])
-    return parts.groupBy("whole").agg(F.min(place).alias("first")).select("first.*").join(mixed, "anchor", "left_semi").drop("anchor")
+    firsts = parts.groupBy("whole").agg(F.min(place).alias("first")).select("first.*")
+    return firsts.join(_stored(mixed, f"{path}-mixed"), "anchor", "left_semi").drop("anchor")
 
 
 def repeated_strings(docs: DataFrame, keep_first: bool = False) -> DataFrame:
@@ -190,20 +201,17 @@ def repeated_strings(docs: DataFrame, keep_first: bool = False) -> DataFrame:
 
     With ``keep_first`` the first place of each string, by ``doc_id`` and byte, is left out.
     """
-    spark = docs.sparkSession
-    root = job_dir(spark, "repeats")
-
-    def stored(rows: DataFrame, name: str, columns: str) -> DataFrame:
-        rows.write.parquet(os.path.join(root, name))
-        return spark.read.schema(columns).parquet(os.path.join(root, name))
+    root = job_dir(docs.sparkSession, "repeats")
+    in_spans, in_blocks, in_strings = (os.path.join(root, name) for name in ("spans", "blocks", "strings"))
 
-    spans = stored(_spans(docs), "spans", SPAN_COLUMNS)
-    asked = _undecided(spans).groupBy("doc_id").agg(F.collect_list(F.struct("low", "n", "ahead")).alias("spans")).checkpoint()
+    spans = _stored(_spans(docs), in_spans)
+    asked = _undecided(spans, in_spans).groupBy("doc_id").agg(F.collect_list(F.struct("low", "n", "ahead")).alias("spans")).checkpoint()
     likely = docs.join(F.broadcast(asked.select(_bucket().alias("bucket")).distinct()), _bucket() == F.col("bucket"), "left_semi")
-    contents = stored(_contents(likely.select("doc_id", "text").join(asked, "doc_id")), "contents", CONTENT_COLUMNS)
-    blocks = stored(_parts(contents.withColumn("skip", F.lit(0).cast("long")), BLOCK_STRINGS), "blocks", PART_COLUMNS)
+    contents = _stored(_contents(likely.select("doc_id", "text").join(asked, "doc_id")), os.path.join(root, "contents"))
+    blocks = _stored(_parts(contents.withColumn("skip", F.lit(0).cast("long")), BLOCK_STRINGS), in_blocks)
 
-    open_blocks = _undecided(blocks).select("doc_id", "span", (F.col("low") - F.col("span")).alias("skip"), F.col("n").alias("strings"))
+    skip = (F.col("low") - F.col("span")).alias("skip")
+    open_blocks = _undecided(blocks, in_blocks).select("doc_id", "span", skip, F.col("n").alias("strings"))
     cut = contents.join(open_blocks, ["doc_id", "span"]).select(
         "doc_id",
         "span",
@@ -212,8 +220,9 @@ def repeated_strings(docs: DataFrame, keep_first: bool = False) -> DataFrame:
         F.substring("content", F.col("skip").cast("int") + 1, F.col("strings").cast("int") + LENGTH - 1).alias("content"),
         "skip",
     )
-    strings = stored(_parts(cut, 1), "strings", PART_COLUMNS)
-    return _copied(spans, keep_first).union(_copied(blocks, keep_first)).union(_copied(strings, keep_first))
+    strings = _stored(_parts(cut, 1), in_strings)
+    copied = [_copied(x, path, keep_first) for x, path in ((spans, in_spans), (blocks, in_blocks), (strings, in_strings))]
+    return copied[0].union(copied[1]).union(copied[2])
 
 
 def cut_repeats(docs: DataFrame, keep_first: bool = False) -> DataFrame:
