@@ -287,7 +287,7 @@ def read_exported_csv(spark: SparkSession, path: str, columns: Sequence[str]) ->
 def number_lines(df: DataFrame) -> DataFrame:
     """Add ``line_no``: the position of each row in its files, counting from 1.
 
-    Rows are ordered by file name, block offset and position within the
+    Rows are ordered by part number, file name, block offset and position within the
     block. Counts per block are a small table; their running totals give
     each block's first number, joined back without moving the rows' data
     more than one shuffle.
@@ -299,7 +299,8 @@ def number_lines(df: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("_row"),
     )
     blocks = tagged.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
-    w = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    part = F.regexp_extract("_file", r"^part-(\d+)", 1).try_cast("long")  # from 100,000 on, names sort differently
+    w = Window.orderBy(part, "_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     # One row per file block: the window over them is small.
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     j = tagged.join(blocks.select("_file", "_block", "_first", "_offset"), ["_file", "_block"])
