@@ -166,6 +166,50 @@ def test_word_scores(docs):
         assert abs(r["base_score"] - want) < 1e-6 and r["n_known"] == sum(seen[w] > 0 for w in own) and r["score"] < 0
 
 
+def test_every_context_counts(spark):
+    """Texts of random letters with a rare phrase, made up for the test, against the plain definition."""
+    rng = random.Random(5)
+    rows = [(i, "".join(rng.choice("abcdefgh") for _ in range(20_000)) + " quick" * (i < 4)) for i in range(40)]
+    docs = spark.createDataFrame([*rows, (90, "quick quick"), (91, "Zebra")], "doc_id long, text string")
+    seen = Counter()
+    for _, text in rows:
+        data = b"\n" * 5 + text.encode() + b"\n"
+        seen.update(data[k - 5 : k + 1] for k in range(5, len(data)))
+    bits, longer = Counter(), {}
+    for gram, n in seen.items():
+        for depth in range(6):
+            for j in range(8):
+                node = (gram[5 - depth : 5], (256 | gram[5]) >> (8 - j))
+                bits[node, gram[5] >> (7 - j) & 1] += n
+                if depth < 5:
+                    longer.setdefault(node, set()).add((gram[4 - depth : 5], node[1]))
+    whole, own = {}, {}
+    for node in sorted({node for node, _ in bits}, key=lambda x: -len(x[0])):
+        a, b = bits[node, 0], bits[node, 1]
+        here = math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.log(math.pi) - math.lgamma(a + b + 1)
+        below = sum(whole[x] for x in longer[node]) if len(node[0]) < 5 else here
+        top = max(here, below)
+        whole[node] = top + math.log((math.exp(here - top) + math.exp(below - top)) / 2)
+        own[node] = math.exp(here - whole[node]) / 2 if len(node[0]) < 5 else 1.0
+
+    def chance(gram: bytes, j: int) -> float:
+        left, mixed, one = 1.0, 0.0, 0.5
+        for depth in range(6):
+            node = (gram[5 - depth : 5], (256 | gram[5]) >> (8 - j))
+            if node not in own:
+                break
+            one = (bits[node, 1] + 0.5) / (bits[node, 0] + bits[node, 1] + 1)
+            left, mixed = left * (1 - own[node]), mixed + left * own[node] * one
+        mixed += left * one
+        return mixed if gram[5] >> (7 - j) & 1 else 1 - mixed
+
+    found = {r["doc_id"]: r["score"] for r in ctw.score_texts(docs, docs.doc_id < 90).collect()}
+    for i, text in ((90, b"quick quick"), (91, b"zebra"), (0, rows[0][1].encode())):
+        data = b"\n" * 5 + text + b"\n"
+        want = sum(math.log10(chance(data[k - 5 : k + 1], j)) for k in range(5, len(data)) for j in range(8))
+        assert abs(found[i] - want) < 1e-5 * abs(want)
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scores = toxicity.document_toxicity(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
