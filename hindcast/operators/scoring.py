@@ -31,11 +31,12 @@ DETAILED_COLUMNS = (
 CONTEST = ("location_id", "horizon_days", "target_date")
 
 
-def match_actuals(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
+def match_actuals(forecasts: DataFrame, actuals: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Inner join of forecasts to the observation of their location and day.
 
     Null keys never match. Returns forecast and actual temperatures with all
-    forecast key columns; ``abs_error`` adds the score.
+    forecast key columns; ``abs_error`` adds the score. ``also`` names further
+    columns of ``actuals`` to keep.
     """
     f = forecasts.alias("f")
     a = actuals.alias("a")
@@ -52,6 +53,7 @@ def match_actuals(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
         F.col("f.horizon_days").alias("horizon_days"),
         F.col("f.tmax_c").alias("forecast_tmax_c"),
         F.col("a.tmax_c").alias("actual_tmax_c"),
+        *[F.col(f"a.{c}").alias(c) for c in also],
     )
 
 

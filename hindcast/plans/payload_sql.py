@@ -102,7 +102,7 @@ seen AS (
   SELECT ph.payload_id, ph.h, x.pos, x.complete, x.bad, x.bad_text, x.bad_date, x.target_date, x.tmax_c,
          x.target_date = ph.run_date + ph.h AS hit
   FROM ph JOIN flagged x ON x.payload_id = ph.payload_id
-  WHERE x.provider NOT IN ('openweathermap', 'visualcrossing', 'tomorrow') OR x.pos <= ph.h + 1),
+  WHERE x.provider = 'open-meteo' OR x.pos <= ph.h + 1),
 agg AS (
   SELECT payload_id, h,
     bool_or(bad_date) AS any_bad_date,

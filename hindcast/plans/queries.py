@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from hindcast.functions.columns import is_number
 from hindcast.operators import analytics as an
 from hindcast.operators import cleaning as cl
+from hindcast.operators import climate as cm
 from hindcast.operators import history as hi
 from hindcast.operators import monitoring as mo
 from hindcast.operators import payloads as pl
 from hindcast.operators import scoring as sc
+from hindcast.operators import track_record as tr
 from hindcast.schemas import DETAILED_KEY
 from hindcast.sources.tables import Tables
 
@@ -185,6 +187,40 @@ def mae_bootstrap_interval(spark: SparkSession, tables_dir: str, replicates: int
     return an.mae_bootstrap_interval(detailed(spark, tables_dir), replicates)
 
 
+# What was known when, and what is usual -------------------------------------------
+
+
+def _dated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return tr.dated_forecasts(t.forecast_feed, t.observation_feed)
+
+
+def bias_corrected_forecast(spark: SparkSession, tables_dir: str, window: int = 30) -> DataFrame:
+    return tr.bias_corrected_forecast(_dated(spark, tables_dir), window)
+
+
+def provider_choice_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tr.provider_choice_backtest(_dated(spark, tables_dir))
+
+
+def score_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return tr.score_restatements(t.forecast_feed, t.observation_feed)
+
+
+def _with_normals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return cm.detailed_with_normals(t.forecast_feed, t.observation_feed, t.climate_normals)
+
+
+def climatology_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cm.climatology_skill(_with_normals(spark, tables_dir))
+
+
+def temperature_regimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cm.temperature_regimes(_with_normals(spark, tables_dir))
+
+
 # Pending and missing observations ----------------------------------------------
 
 

@@ -92,6 +92,16 @@ DETAILED_EXPORT = _schema(
     ("abs_error_c", StringType()),
 )
 
+CLIMATE_NORMALS = _schema(
+    ("normal_id", LongType()),
+    ("location_id", LongType()),
+    ("month", IntegerType()),
+    ("day", IntegerType()),
+    ("tmax_normal_c", DoubleType()),
+    ("tmax_p10_c", DoubleType()),
+    ("tmax_p90_c", DoubleType()),
+)
+
 FEEDS = {
     "provider_registry": PROVIDER_REGISTRY,
     "locations": LOCATIONS,
@@ -100,6 +110,7 @@ FEEDS = {
     "observation_feed": OBSERVATION_FEED,
     "summary_export": SUMMARY_EXPORT,
     "detailed_export": DETAILED_EXPORT,
+    "climate_normals": CLIMATE_NORMALS,
 }
 
 # Tables the engine produces.

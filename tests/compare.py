@@ -18,6 +18,7 @@ TABLES = (
     "observation_feed",
     "summary_export",
     "detailed_export",
+    "climate_normals",
 )
 
 

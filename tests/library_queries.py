@@ -1,6 +1,6 @@
 """The library's query functions by name, for tests."""
 
-from hindcast.plans import jobs, queries
+from hindcast.plans import jobs, products, queries
 
 QUERY_FUNCTIONS = {
     **{n: getattr(queries, n) for n in dir(queries) if not n.startswith("_")},
@@ -11,4 +11,6 @@ QUERY_FUNCTIONS = {
     "leaderboard_history": jobs.leaderboard_history,
     "daily_cycle": jobs.daily_cycle,
     "dashboard_refresh": jobs.dashboard_refresh,
+    "horizon_backfill": products.horizon_backfill,
+    "blended_forecast": products.blended_forecast,
 }

@@ -55,3 +55,16 @@ def test_contest_window_needs_no_shuffle_after_join(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_response_bodies_are_not_shuffled(spark):
+    p = q.collect_forecasts(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan()
+    shuffles = [line for line in p.toString().split("\n") if "Exchange" in line or "HashAggregate" in line or "Sort" in line]
+    assert shuffles and not any("body#" in line for line in shuffles)
+
+
+def test_forecasts_meet_their_records_without_pairs(spark):
+    """Running sums, no join of forecasts with earlier scores; normals join before forecasts do."""
+    p = plan(q.bias_corrected_forecast(spark, data_dir("sf0.01")))
+    assert p.count("Join") == 1 and "Window" in p and "NestedLoop" not in p and "Cartesian" not in p
+    assert "EvalPython" not in plan(q.climatology_skill(spark, data_dir("sf0.01")))

@@ -30,7 +30,7 @@ def test_query_matches_reference_sql(spark, name, folder):
 
 
 def check_rank_order(df):
-    slice_cols = [c for c in df.columns if c not in ("rank", "provider", "observations_count", "mae_c", "bias_c")]
+    slice_cols = [c for c in df.columns if c not in ("rank", "provider", "forecasts_count", "observations_count", "mae_c", "bias_c")]
     groups = {}
     for r in df.collect():
         groups.setdefault(tuple(r[c] for c in slice_cols), []).append(r)
