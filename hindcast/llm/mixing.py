@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hindcast.llm.keys import with_keys
 from hindcast.session import shared_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -126,11 +127,13 @@ def count_words(docs: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: each document as often as it is taken, with all its columns.
 
-    ``doc_id`` must be unique. A document that is not taken is left out.
+    A document that is not taken is left out. Repeated rows count as one document.
     """
-    taken = mix_sizes(count_words(docs)).where("copies > 0")
-    taken = taken.select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy"))
-    return docs.join(taken, "doc_id").select(*[docs[c] for c in docs.columns])
+    rows, unique = with_keys(docs)
+    rows = rows if unique else rows.dropDuplicates(["doc_id"])
+    taken = mix_sizes(count_words(rows.select("doc_id", "text", "row.source"))).where("copies > 0")
+    taken = taken.select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    return rows.join(taken, "doc_id").select("row.*")
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hindcast.llm.components import components
+from hindcast.llm.keys import with_keys
 from hindcast.llm.words import LOWER, Block, find_words, hash_runs, mix64, text_blocks, window_hashes
 from hindcast.session import job_dir
 
@@ -259,9 +260,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def first_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents with the smallest id of their group, with all their columns."""
-    kept = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each group, that with the smallest key, with all its columns; of repeated rows one stays."""
+    rows, unique = with_keys(docs)
+    kept = near_duplicate_groups(rows).where("doc_id = component_id").select("doc_id")
+    found = rows.join(kept, "doc_id", "left_semi")
+    return (found if unique else found.dropDuplicates(["doc_id"])).select("row.*")
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from hindcast.llm.words import Block, find_words, hash_runs, mix64, repeated, text_blocks, window_hashes
 
@@ -110,8 +111,10 @@ def measure_repetition(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                     names=["doc_id", *COUNTS, *SHARES],
                 )
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    schema = ", ".join([f"doc_id {kind}", *(f"{c} long" for c in COUNTS), *(f"{c} double" for c in SHARES)])
+    schema = StructType([StructField("doc_id", docs.schema[id_col].dataType)])
+    for names, kind in ((COUNTS, "long"), (SHARES, "double")):
+        for name in names:
+            schema = schema.add(name, kind)
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(measure, schema)
 
 
@@ -129,12 +132,9 @@ def judge_repetition(measured: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass the rules, with all their columns.
-
-    ``doc_id`` must be unique; a row without one is dropped.
-    """
-    kept = judge_repetition(measure_repetition(docs)).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """The rows that pass the rules, with all their columns; ids may be missing or repeated."""
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return judge_repetition(measure_repetition(rows, "row", "text")).where("kept").select("doc_id.*")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

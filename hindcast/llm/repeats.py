@@ -1,12 +1,13 @@
 """Remove passages that stand elsewhere in the corpus, byte for byte.
 
-Every string of 400 bytes that starts at two places is found, wherever it
-starts. Sorting all suffixes of the corpus is out of reach, so equal strings
+Every string of a given length (400 bytes, if not said otherwise) that starts at
+two places is found, wherever it starts. Sorting all suffixes of the corpus is out of reach, so equal strings
 are brought together by their content instead:
 
 1. Each string is filed under the 64 bytes in it whose hash is smallest, its
-   anchor. Equal strings have equal anchors. Neighbouring strings share one, so
-   a text falls into spans of about 170 strings, and one row stands for a span.
+   anchor (less for shorter strings). Equal strings have equal anchors.
+   Neighbouring strings share one, so a text falls into spans of about 170
+   strings, and one row stands for a span.
 2. Spans that are equal as a whole repeat as a whole.
 3. Of spans with one anchor that differ somewhere, one for each content is cut
    into blocks of 16 strings, which are compared in the same way: equal blocks
@@ -27,18 +28,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hindcast.llm.keys import with_keys
 from hindcast.llm.pieces import spread
 from hindcast.llm.words import BYTE_CODES, STEP, Block, mix64, powers, text_blocks
 from hindcast.session import job_dir
 
 LENGTH = 400
-ANCHOR = 64
 BLOCK_STRINGS = 16
 # Documents are first matched by a hash with this many values, which every task can hold.
 BUCKETS = 1 << 17
 BACK = np.uint64(pow(int(STEP), -1, 1 << 64))
 
 
+def anchor_bytes(length: int) -> int:
+    """Bytes of an anchor: 64 of 400."""
+    return max(length * 4 // 25, 1)
+
+
 class RunHashes:
     """Hashes of any run of bytes of a block, from running sums."""
 
@@ -53,34 +59,34 @@ class RunHashes:
         return mix64((self.sums[end] - self.sums[start]) * self.shift[start])
 
 
-def find_spans(block: Block) -> tuple[np.ndarray, ...]:
+def find_spans(block: Block, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     """Spans of a block.
 
     Text, first string's place in it, number of strings, bytes from there to the
     anchor, hashes of the anchor and of the whole span.
     """
-    n = len(block.data) - LENGTH + 1
+    n, anchor_size = len(block.data) - length + 1, anchor_bytes(length)
     sizes = np.diff(block.offsets)
-    if n <= 0 or sizes.max() < LENGTH:
+    if n <= 0 or sizes.max() < length:
         return tuple(np.zeros(0, np.int64) for _ in range(6))
     hashes = RunHashes(block.data)
-    place = np.arange(len(block.data) - ANCHOR + 1)
-    anchors = hashes.of(place, place + ANCHOR)
+    place = np.arange(len(block.data) - anchor_size + 1)
+    anchors = hashes.of(place, place + anchor_size)
     # The smallest hash of a stretch, with its place in the low bits.
     least = anchors >> np.uint64(32) << np.uint64(32) | place.astype(np.uint64)
-    reach, want = 1, LENGTH - ANCHOR + 1
+    reach, want = 1, length - anchor_size + 1
     while 2 * reach <= want:
         least = np.minimum(least[:-reach], least[reach:])
         reach *= 2
     least = np.minimum(least[: len(least) - (want - reach)], least[want - reach :])
-    start = spread(block.offsets[:-1], np.maximum(sizes - LENGTH + 1, 0))  # strings inside one text
+    start = spread(block.offsets[:-1], np.maximum(sizes - length + 1, 0))  # strings inside one text
     anchor = (least[start] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     new = np.ones(len(start), bool)
     new[1:] = (anchor[1:] != anchor[:-1]) | (start[1:] != start[:-1] + 1)
     first = np.flatnonzero(new)
     count = np.diff(np.append(first, len(start)))
     low, at = start[first], anchor[first]
-    whole = hashes.of(low, low + count - 1 + LENGTH) ^ mix64((count << 32 | at - low).astype(np.uint64))
+    whole = hashes.of(low, low + count - 1 + length) ^ mix64((count << 32 | at - low).astype(np.uint64))
     text = np.searchsorted(block.offsets, low, "right") - 1
     return text, low - block.offsets[text], count, at - low, anchors[at].view(np.int64), whole.view(np.int64)
 
@@ -90,11 +96,11 @@ CONTENT_COLUMNS = "doc_id long, span long, n long, ahead long, content binary"
 PART_COLUMNS = "doc_id long, low long, n long, span long, anchor long, whole long"
 
 
-def _spans(docs: DataFrame) -> DataFrame:
+def _spans(docs: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                text, *found = find_spans(block)
+                text, *found = find_spans(block, length)
                 ids = batch.column(0).take(pa.array(text + block.first))
                 names = ["doc_id", "low", "n", "ahead", "anchor", "whole"]
                 yield pa.RecordBatch.from_arrays([ids, *map(pa.array, found)], names=names)
@@ -102,7 +108,7 @@ def _spans(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(find, SPAN_COLUMNS)
 
 
-def _contents(docs: DataFrame) -> DataFrame:
+def _contents(docs: DataFrame, length: int) -> DataFrame:
     """The bytes of the ``spans`` listed with each document."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +117,7 @@ def _contents(docs: DataFrame) -> DataFrame:
                 lists = batch.column(2).slice(block.first, len(block))
                 spans, text = lists.flatten(), np.repeat(np.arange(len(block)), lists.value_lengths().to_numpy())
                 low, n, ahead = (spans.field(name) for name in ("low", "n", "ahead"))
-                sizes = n.to_numpy() + LENGTH - 1
+                sizes = n.to_numpy() + length - 1
                 data = block.data[spread(low.to_numpy() + block.offsets[text], sizes)]
                 ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
                 content = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data)])
@@ -122,7 +128,7 @@ def _contents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", "spans").mapInArrow(find, CONTENT_COLUMNS)
 
 
-def find_parts(data: np.ndarray, begin: np.ndarray, n: np.ndarray, ahead: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+def find_parts(data: np.ndarray, begin: np.ndarray, n: np.ndarray, ahead: np.ndarray, size: int, length: int) -> tuple[np.ndarray, ...]:
     """Cut runs of ``n`` strings from ``begin`` on into parts of at most ``size``, by their distance from the anchor.
 
     Equal strings thus come to lie in parts of one number. Returned are each
@@ -137,22 +143,22 @@ def find_parts(data: np.ndarray, begin: np.ndarray, n: np.ndarray, ahead: np.nda
     last = ahead[run] - number * size
     first = last - size + 1
     at = begin[run]
-    shared = hashes.of(at + last, at + first + LENGTH) ^ mix64(number.astype(np.uint64))
+    shared = hashes.of(at + last, at + first + length) ^ mix64(number.astype(np.uint64))
     first, last = np.maximum(first, 0), np.minimum(last, n[run] - 1)
     shape = (last - first) << 32 | ahead[run] - first
-    whole = hashes.of(at + first, at + last + LENGTH) ^ mix64(shape.astype(np.uint64))
+    whole = hashes.of(at + first, at + last + length) ^ mix64(shape.astype(np.uint64))
     return run, first, last - first + 1, shared.view(np.int64), whole.view(np.int64)
 
 
-def _parts(contents: DataFrame, size: int) -> DataFrame:
+def _parts(contents: DataFrame, size: int, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(k, 2000) for k in range(0, len(batch), 2000)):
                 ids, span, n, ahead, content, skip = part.columns
                 n, ahead, skip = (c.to_numpy() for c in (n, ahead, skip))
                 data = np.frombuffer(b"".join(content.to_pylist()), np.uint8)
-                sizes = n + LENGTH - 1
-                run, first, count, *hashes = find_parts(data, np.cumsum(sizes) - sizes, n, ahead, size)
+                sizes = n + length - 1
+                run, first, count, *hashes = find_parts(data, np.cumsum(sizes) - sizes, n, ahead, size, length)
                 low = span.to_numpy()[run] + skip[run] + first
                 columns = [ids.take(pa.array(run)), pa.array(low), pa.array(count), span.take(pa.array(run)), *map(pa.array, hashes)]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "low", "n", "span", "anchor", "whole"])
@@ -196,7 +202,7 @@ def _undecided(parts: DataFrame, path: str) -> DataFrame:
     return firsts.join(_stored(mixed, f"{path}-mixed"), "anchor", "left_semi").drop("anchor")
 
 
-def repeated_strings(docs: DataFrame, keep_first: bool = False) -> DataFrame:
+def repeated_strings(docs: DataFrame, keep_first: bool = False, length: int = LENGTH) -> DataFrame:
     """Runs of strings that also start elsewhere: ``doc_id``, ``low`` (byte of the first) and ``n``.
 
     With ``keep_first`` the first place of each string, by ``doc_id`` and byte, is left out.
@@ -204,11 +210,11 @@ def repeated_strings(docs: DataFrame, keep_first: bool = False) -> DataFrame:
     root = job_dir(docs.sparkSession, "repeats")
     in_spans, in_blocks, in_strings = (os.path.join(root, name) for name in ("spans", "blocks", "strings"))
 
-    spans = _stored(_spans(docs), in_spans)
+    spans = _stored(_spans(docs, length), in_spans)
     asked = _undecided(spans, in_spans).groupBy("doc_id").agg(F.collect_list(F.struct("low", "n", "ahead")).alias("spans")).checkpoint()
     likely = docs.join(F.broadcast(asked.select(_bucket().alias("bucket")).distinct()), _bucket() == F.col("bucket"), "left_semi")
-    contents = _stored(_contents(likely.select("doc_id", "text").join(asked, "doc_id")), os.path.join(root, "contents"))
-    blocks = _stored(_parts(contents.withColumn("skip", F.lit(0).cast("long")), BLOCK_STRINGS), in_blocks)
+    contents = _stored(_contents(likely.select("doc_id", "text").join(asked, "doc_id"), length), os.path.join(root, "contents"))
+    blocks = _stored(_parts(contents.withColumn("skip", F.lit(0).cast("long")), BLOCK_STRINGS, length), in_blocks)
 
     skip = (F.col("low") - F.col("span")).alias("skip")
     open_blocks = _undecided(blocks, in_blocks).select("doc_id", "span", skip, F.col("n").alias("strings"))
@@ -217,23 +223,24 @@ def repeated_strings(docs: DataFrame, keep_first: bool = False) -> DataFrame:
         "span",
         F.col("strings").alias("n"),
         (F.col("ahead") - F.col("skip")).alias("ahead"),
-        F.substring("content", F.col("skip").cast("int") + 1, F.col("strings").cast("int") + LENGTH - 1).alias("content"),
+        F.substring("content", F.col("skip").cast("int") + 1, F.col("strings").cast("int") + length - 1).alias("content"),
         "skip",
     )
-    strings = _stored(_parts(cut, 1), in_strings)
+    strings = _stored(_parts(cut, 1, length), in_strings)
     copied = [_copied(x, path, keep_first) for x, path in ((spans, in_spans), (blocks, in_blocks), (strings, in_strings))]
     return copied[0].union(copied[1]).union(copied[2])
 
 
-def cut_repeats(docs: DataFrame, keep_first: bool = False) -> DataFrame:
+def cut_repeats(docs: DataFrame, keep_first: bool = False, length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed), ``kept`` (the remaining bytes) of every document.
 
     ``doc_id`` (long) must be unique and not null. A null text counts as empty.
     Every byte inside a repeated string goes; with ``keep_first`` each string
-    stays at its first place.
+    stays at its first place. With ``whole_characters`` a character goes if any of
+    its bytes does, so what remains is text.
     """
     docs = docs.select("doc_id", "text")
-    runs = repeated_strings(docs, keep_first).groupBy("doc_id").agg(F.collect_list(F.struct("low", "n")).alias("runs")).checkpoint()
+    runs = repeated_strings(docs, keep_first, length).groupBy("doc_id").agg(F.collect_list(F.struct("low", "n")).alias("runs")).checkpoint()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -244,8 +251,12 @@ def cut_repeats(docs: DataFrame, keep_first: bool = False) -> DataFrame:
                 if found.is_valid:
                     low, n = (found.values.field(k).to_numpy() for k in range(2))
                     np.add.at(edge, low, 1)
-                    np.add.at(edge, low + n - 1 + LENGTH, -1)
+                    np.add.at(edge, low + n - 1 + length, -1)
                 gone = np.cumsum(edge[:-1]) > 0
+                if whole_characters and gone.any():
+                    begins = np.flatnonzero(data & 0xC0 != 0x80)
+                    sizes = np.diff(np.append(begins, len(data)))
+                    gone = np.repeat(np.logical_or.reduceat(gone, begins), sizes)
                 starts = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 rows.append((len(data), int(gone.sum()), starts, data[~gone].tobytes()))
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
@@ -263,16 +274,18 @@ def cut_repeats(docs: DataFrame, keep_first: bool = False) -> DataFrame:
     )
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with later copies of repeated passages cut from ``text``; texts that end up empty are dropped.
+def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``docs`` with later copies of repeated passages cut from ``text``; texts that are empty then are dropped.
 
-    A character that is cut in half goes too. ``n_chars``, if there, is counted anew.
+    A passage has ``length`` bytes or more. ``n_chars``, if there, is counted anew.
+    Repeated rows are one document: all of them keep what it keeps.
     """
-    left = cut_repeats(docs, keep_first=True).where("octet_length(kept) > 0")
-    text = F.make_valid_utf8(F.col("kept").cast("string"))
-    clean = left.select("doc_id", F.regexp_replace(text, "\ufffd", "").alias("clean"))
-    columns = [F.col("clean").alias("text") if c == "text" else F.length("clean").cast("long").alias(c) if c == "n_chars" else docs[c] for c in docs.columns]
-    return docs.join(clean, "doc_id").select(*columns)
+    rows, unique = with_keys(docs)
+    once = rows if unique else rows.dropDuplicates(["doc_id"])
+    left = cut_repeats(once, True, length, whole_characters=True).where("octet_length(kept) > 0")
+    both = rows.select("doc_id", "row").join(left.select("doc_id", F.col("kept").cast("string").alias("left")), "doc_id")
+    left = {"text": F.col("left"), "n_chars": F.length("left").cast("long")}
+    return both.select(*[left.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
