@@ -13,6 +13,9 @@ from hindcast.llm.quality import keep_good_documents
 from hindcast.llm.repeats import without_repeats
 from hindcast.session import job_dir
 
+# Bytes of the shortest passage to cut; passages of 50 words are longer.
+PASSAGE = 240
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject documents that are short, repeat themselves or hold mostly symbols."""
@@ -26,7 +29,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that stood in an earlier document or earlier in the same one."""
-    return without_repeats(docs)
+    return without_repeats(docs, PASSAGE)
 
 
 def source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
