@@ -36,19 +36,43 @@ NORMAL, BYTE = 1, 6  # kinds of pieces in a model file
 BPE = 2  # kind of a model
 # What an uncovered character costs beyond the worst piece.
 UNKNOWN_PENALTY = 10.0
+DECODED_ROWS = 500  # rows decoded at once
 
 
-class PieceModel:
-    """The automaton and the vocabulary of a SentencePiece model file with byte pieces."""
+class PieceTexts:
+    """The vocabulary of a SentencePiece model file: what each id stands for."""
 
     def __init__(self, content: bytes) -> None:
         from sentencepiece import sentencepiece_model_pb2
 
-        proto = sentencepiece_model_pb2.ModelProto.FromString(content)
+        self.proto = sentencepiece_model_pb2.ModelProto.FromString(content)
         self.bytes_of = [
             bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else p.piece.replace(SPACE, " ").encode() if p.type == NORMAL else b""
-            for p in proto.pieces
+            for p in self.proto.pieces
         ]
+        self.letters = np.frombuffer(b"".join(self.bytes_of), np.uint8)
+        self.sizes = np.fromiter(map(len, self.bytes_of), np.int64, len(self.bytes_of))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bytes of texts with ``counts`` ids each, without the space before each, and where each begins (with the end)."""
+        own = self.sizes[ids]
+        data = self.letters[spread(self.starts[ids], own)]
+        ends = np.concatenate([[0], np.cumsum(own)])[np.cumsum(counts)]
+        begins = np.concatenate([[0], ends[:-1]])
+        led = np.flatnonzero(ends > begins)
+        led = led[data[begins[led]] == 0x20]
+        sizes = ends - begins
+        sizes[led] -= 1
+        return np.delete(data, begins[led]), np.concatenate([[0], np.cumsum(sizes)])
+
+
+class PieceModel(PieceTexts):
+    """The vocabulary with the automaton that finds its pieces; the model needs byte pieces."""
+
+    def __init__(self, content: bytes) -> None:
+        super().__init__(content)
+        proto = self.proto
         self.byte_ids = np.zeros(256, np.int32)
         self.byte_ids[[self.bytes_of[i][0] for i, p in enumerate(proto.pieces) if p.type == BYTE]] = [
             i for i, p in enumerate(proto.pieces) if p.type == BYTE
@@ -177,19 +201,24 @@ class PieceModel:
         text = np.flatnonzero(some)[np.searchsorted(first[some], start, "right") - 1]
         return ids[spread(begin[code], own)], np.bincount(text, own, len(block)).astype(np.int64)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``; bytes that are no characters become replacement characters."""
-        text = b"".join([self.bytes_of[i] for i in ids])
-        return text.removeprefix(b" ").decode("utf-8", "replace")
 
+def same_texts(block: Block, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether each text of a block equals the one with its number in ``data``."""
+    if np.array_equal(offsets, block.offsets) and np.array_equal(data, block.data):
+        return np.ones(len(block), bool)
+    cut = lambda x, ends, i: x[ends[i] : ends[i + 1]]
+    return np.array([np.array_equal(cut(block.data, block.offsets, i), cut(data, offsets, i)) for i in range(len(block))], bool)
 
-def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
+
+def encode_texts(docs: DataFrame, model: bytes, check: bool = False) -> DataFrame:
     """``docs`` with ``ids`` (array<int>) in place of ``text``.
 
     ``model`` is the content of a model file. A null or empty text has no ids.
-    All other columns stay as they are; one named ``ids`` is replaced.
+    All other columns stay as they are; one named ``ids`` is replaced. With
+    ``check`` every text is decoded again at once, and ``restored`` tells whether
+    that gave it back.
     """
-    columns = [c for c in docs.columns if c not in ("text", "ids")]
+    columns = [c for c in docs.columns if c not in ("text", "ids", *(["restored"] if check else []))]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = PieceModel(model)
@@ -199,22 +228,36 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
                 ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids, pa.int32()))
                 own = [c.slice(block.first, len(block)) for c in batch.columns[1:]]
-                yield pa.RecordBatch.from_arrays([*own, lists], names=[*columns, "ids"])
+                checked = [pa.array(same_texts(block, *pieces.decode(ids, counts)))] if check else []
+                yield pa.RecordBatch.from_arrays([*own, lists, *checked], names=schema.fieldNames())
 
     schema = docs.select(*columns).schema.add("ids", ArrayType(IntegerType()))
+    if check:
+        schema = schema.add("restored", "boolean")
     return docs.select("text", *columns).mapInArrow(encode, schema)
 
 
 def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
-    """``encoded`` with the ``text`` of its ``ids`` added; null ids give an empty text."""
+    """``encoded`` with the ``text`` of its ``ids`` added; null ids give an empty text.
+
+    Bytes that are no characters become replacement characters.
+    """
     columns = [c for c in encoded.columns if c != "text"]
     at = columns.index("ids")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceModel(model)
-        for batch in batches:
-            texts = [pieces.decode(ids or []) for ids in batch.column(at).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*columns, "text"])
+        pieces = PieceTexts(model)
+        for whole in batches:
+            for batch in (whole.slice(k, DECODED_ROWS) for k in range(0, len(whole), DECODED_ROWS)):
+                lists = batch.column(at)
+                counts = lists.value_lengths().fill_null(0).to_numpy()
+                data, offsets = pieces.decode(lists.flatten().to_numpy(), counts)
+                texts = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+                try:
+                    texts = texts.cast(pa.large_string()).cast(pa.string())
+                except pa.ArrowInvalid:
+                    texts = pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+                yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*columns, "text"])
 
     return encoded.select(*columns).mapInArrow(decode, encoded.select(*columns).schema.add("text", "string"))
 
@@ -228,7 +271,5 @@ def read_piece_model(folder: str | None = None) -> bytes:
 def encoded_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Ids of every document, and whether decoding them gives the document back."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    model = read_piece_model(tokenizer_dir)
-    encoded = encode_texts(docs.withColumn("checksum", F.xxhash64(F.coalesce("text", F.lit("")))), model)
-    restored = (F.xxhash64("text") == F.col("checksum")).alias("restored")
-    return decode_texts(encoded, model).select("doc_id", F.size("ids").alias("n_tokens"), "ids", restored)
+    encoded = encode_texts(docs, read_piece_model(tokenizer_dir), check=True)
+    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", "restored")

@@ -112,12 +112,41 @@ def test_mix_reaches_targets(spark, empty):
     assert mixing.mixed_documents(empty).count() == 0
 
 
-def test_pieces_restore_texts(docs, empty):
+def test_pieces_restore_texts(spark, docs, empty):
     model = piece_model.read_piece_model()
     encoded = piece_model.encode_texts(docs, model)
     assert set(encoded.columns) == {*docs.columns, "ids"} - {"text"}
     assert as_text(piece_model.decode_texts(encoded, model)) == as_text(docs)
+    assert all(r["restored"] for r in piece_model.encode_texts(docs, model, check=True).collect())
     assert piece_model.encode_texts(empty, model).count() == 0
+    broken = spark.createDataFrame([([int(piece_model.PieceModel(model).byte_ids[0xC3])],), ([],), (None,)], "ids array<int>")
+    assert [r["text"] for r in piece_model.decode_texts(broken, model).collect()] == ["\ufffd", "", ""]
+
+
+def test_piece_paths_are_the_best():
+    """Against a plain Viterbi that tries every piece at every position."""
+    model = piece_model.PieceModel(piece_model.read_piece_model())
+    nodes = np.flatnonzero(model.piece >= 0)
+    scores = {model.bytes_of[model.piece[k]]: model.score[k] for k in nodes}
+    for text in [t for t in texts(4) if t][::4]:
+        data = f" {text}".encode()[:400].decode("utf-8", "ignore").encode()
+        best = [0.0] + [-math.inf] * len(data)
+        for i in range(1, len(data) + 1):
+            if i < len(data) and data[i] & 0xC0 == 0x80:
+                continue
+            begin = max(k for k in range(i) if data[k] & 0xC0 != 0x80)
+            options = [best[k] + scores[data[k:i]] for k in range(max(0, i - 64), i) if data[k:i] in scores]
+            best[i] = max([best[begin] + model.unknown, *options])
+        (block,) = text_blocks(token_counts.pa.array([data[1:].decode()]))
+        ids, _ = model.encode_block(block)
+        got, at = 0.0, 0
+        while at < len(ids):
+            if model.bytes_of[ids[at]] in scores and ids[at] not in model.byte_ids:
+                got, at = got + scores[model.bytes_of[ids[at]]], at + 1
+            else:  # a character written as bytes
+                lead = model.bytes_of[ids[at]][0]
+                got, at = got + model.unknown, at + (1 if lead < 0x80 else 2 if lead < 0xE0 else 3 if lead < 0xF0 else 4)
+        assert math.isclose(got, best[-1], rel_tol=1e-9)
 
 
 def test_token_files_and_counts(spark, docs, empty, tmp_path):
