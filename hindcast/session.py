@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 import uuid
@@ -68,3 +69,13 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), "hindcast", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps whose results are stored.
+
+    It does so once the driver's memory has been cleared of their plans, which may
+    otherwise happen long after a job with many steps has filled the disks.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
