@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from hindcast.llm.keys import with_keys
 from hindcast.llm.pieces import spread
 from hindcast.llm.words import BYTE_CODES, STEP, Block, mix64, powers, text_blocks
-from hindcast.session import job_dir
+from hindcast.session import job_dir, release_shuffles
 
 LENGTH = 400
 BLOCK_STRINGS = 16
@@ -241,6 +241,7 @@ def cut_repeats(docs: DataFrame, keep_first: bool = False, length: int = LENGTH,
     """
     docs = docs.select("doc_id", "text")
     runs = repeated_strings(docs, keep_first, length).groupBy("doc_id").agg(F.collect_list(F.struct("low", "n")).alias("runs")).checkpoint()
+    release_shuffles(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
