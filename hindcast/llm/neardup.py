@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hindcast.llm.components import components
-from hindcast.llm.keys import with_keys
+from hindcast.llm.keys import with_keys, without_ids
 from hindcast.llm.words import LOWER, Block, find_words, hash_runs, mix64, text_blocks, window_hashes
 from hindcast.session import job_dir, release_shuffles
 
@@ -263,9 +263,9 @@ def first_of_each_group(docs: DataFrame) -> DataFrame:
     """One document of each group, that with the smallest key, with all its columns; of repeated rows one stays."""
     rows, unique = with_keys(docs)
     # Ids are stored before the texts move, so that the disk has to hold one of the two at a time.
-    kept = near_duplicate_groups(rows).where("doc_id = component_id").select("doc_id").checkpoint()
+    gone = near_duplicate_groups(rows).where("doc_id != component_id").select("doc_id").checkpoint()
     release_shuffles(docs.sparkSession)
-    found = rows.join(kept, "doc_id", "left_semi")
+    found = without_ids(rows, gone)
     return (found if unique else found.dropDuplicates(["doc_id"])).select("row.*")
 
 
