@@ -28,6 +28,7 @@ from hindcast.session import job_dir
 from hindcast.sources import files as io
 
 DEFAULT_AS_OF = "2029-12-31"
+FIRST_CYCLE = "2029-06-30"
 MAE_SNAPSHOT = StructType([
     StructField("provider", StringType()),
     StructField("evaluation_run_date", DateType()),
@@ -135,11 +136,9 @@ def render_report(ranking_rows, wins_rows) -> str:
     return "\n".join(lines) + "\n"
 
 
-def write_report(spark: SparkSession, tables_dir: str, root: str | None = None) -> str:
-    """Write the text report; the ranking and wins it prints have one row per
-    horizon and provider, so collecting them is bounded by the provider list."""
-    root = _root(spark, "evaluation_report", root)
-    out = run_evaluation(spark, q.detailed(spark, tables_dir), root, DEFAULT_AS_OF)
+def write_report(spark: SparkSession, out: dict[str, DataFrame], root: str) -> str:
+    """Write the text report of an evaluation; the ranking and wins it prints have one
+    row per horizon and provider, so collecting them is bounded by the provider list."""
     text = render_report(
         [r.asDict() for r in out["ranking"].collect()], [r.asDict() for r in out["daily_wins"].collect()]
     )
@@ -148,6 +147,14 @@ def write_report(spark: SparkSession, tables_dir: str, root: str | None = None)
     return path
 
 
+def evaluation_report(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Evaluate, write ranking, daily wins and the text report, and return the figures per horizon."""
+    root = _root(spark, "evaluation_report", root)
+    out = run_evaluation(spark, q.detailed(spark, tables_dir), root, as_of)
+    write_report(spark, out, root)
+    return out["figures"]
+
+
 def mae_leaderboard(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Merge this run's scored rows into the stored detailed history, then
     rank providers over the whole merged history."""
@@ -285,67 +292,105 @@ def observation_ingest_run(
     return history
 
 
+def forecast_ingest(spark: SparkSession, tables_dir: str, horizons=(3,), root: str | None = None) -> DataFrame:
+    """Ingest all landed responses in one pass, as the daily runs would have done one by one.
+
+    Writes the rejects, each run date's records as its dated snapshot, and the forecast
+    history by target month. Raises when there is no record at all. Returns the history.
+    """
+    from hindcast.plans.products import backfill_horizons
+
+    root = _root(spark, "forecast_ingest", root)
+    t = q.Tables(spark, tables_dir)
+    history = backfill_horizons(spark, t.provider_payloads, t.provider_registry, root, horizons)
+    io.write_partitions(history.withColumn("snapshot_date", F.col("run_date")), os.path.join(root, "forecast_records"), "snapshot_date")
+    return history.select(*FORECASTS.fieldNames())
+
+
+def observation_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Ingest all landings in one pass, as the daily runs would have done one by one.
+
+    Writes each landing's accepted rows as its dated snapshot and the actuals history
+    by month. Raises when no landing has a usable row. Returns the history.
+    """
+    root = _root(spark, "observation_ingest", root)
+    accepted = hi.accepted_observations(q.Tables(spark, tables_dir).observation_feed)
+    hi.require_rows(accepted, "usable observation in any landing")
+    io.write_partitions(accepted.withColumnRenamed("landed_on", "snapshot_date"), os.path.join(root, "actuals"), "snapshot_date")
+    rows = accepted.drop("landed_on")
+    history = os.path.join(root, "actuals_history")
+    io.upsert_months(spark, history, rows, ("location_id", "date"), F.trunc("date", "month"))
+    return io.read_months(spark, history, rows.schema).select(*ACTUALS.fieldNames())
+
+
 # Daily cycle --------------------------------------------------------------------
 
 
-def _step_marker(root: str, as_of: str, step: str) -> str:
-    return os.path.join(root, "_steps", f"as_of={as_of}", step)
+class Steps:
+    """Which steps of a day's attempt are done. A new attempt starts without any; ``resume`` continues the last one."""
 
+    def __init__(self, spark: SparkSession, root: str, as_of: str, resume: bool):
+        self.spark = spark
+        folder = os.path.join(root, "_steps", f"as_of={as_of}")
+        attempts = [int(n.split("=")[1]) for n in io.list_dir(spark, folder) if n.startswith("attempt=")]
+        number = max(attempts, default=0)
+        if not (resume and attempts):
+            number += 1
+        self.folder = os.path.join(folder, f"attempt={number}")
+        io.touch(spark, os.path.join(self.folder, "started"))
 
-def _mark(spark: SparkSession, root: str, as_of: str, step: str) -> None:
-    io.touch(spark, _step_marker(root, as_of, step))
+    def done(self, step: str) -> bool:
+        return io.path_exists(self.spark, os.path.join(self.folder, step))
 
+    def mark(self, step: str) -> None:
+        io.touch(self.spark, os.path.join(self.folder, step))
 
-def _done(spark: SparkSession, root: str, as_of: str, step: str) -> bool:
-    return io.path_exists(spark, _step_marker(root, as_of, step))
+
+def first_day_with_records(payloads: DataFrame, registry: DataFrame, start: str, horizons=(3,)) -> str:
+    """The earliest run date from ``start`` on for which some response yields a forecast record."""
+    later = payloads.filter(F.col("run_date") >= F.lit(start).cast("date"))
+    records = pl.horizon_outcomes(later, registry, horizons, dedupe=False).filter(F.col("reason").isNull())
+    day = records.agg(F.min("run_date")).first()[0]
+    if day is None:
+        raise ValueError(f"no forecast record from {start} on")
+    return str(day)
 
 
 def daily_cycle(
     spark: SparkSession,
     tables_dir: str,
-    as_of: str = "2029-06-30",
+    as_of: str | None = None,
     root: str | None = None,
     resume: bool = False,
     horizons=(3,),
 ) -> DataFrame:
     """One day: ingest forecasts, ingest observations, evaluate.
 
-    Each step writes its dated outputs and then a marker. With ``resume`` a
-    step whose marker exists is skipped, so a failed run continues where it
-    stopped; without it every output of the day is replaced. Returns the
-    day's MAE snapshot.
+    ``as_of`` defaults to the first day from ``FIRST_CYCLE`` on that has a forecast
+    record; a day without any is an error. Each step writes its dated outputs and
+    then a marker of this attempt. With ``resume`` the last attempt goes on where it
+    stopped; without it every output of the day is replaced. Returns the day's MAE
+    snapshot.
     """
     root = _root(spark, "daily_cycle", root)
     t = q.Tables(spark, tables_dir)
+    as_of = as_of or first_day_with_records(t.provider_payloads, t.provider_registry, FIRST_CYCLE, horizons)
     day = F.lit(as_of).cast("date")
+    steps = Steps(spark, root, as_of, resume)
 
     rec_root = os.path.join(root, "forecast_records")
-    if not (resume and _done(spark, root, as_of, "forecasts")):
-        todays = t.provider_payloads.filter(F.col("run_date") == day)
-        outcomes = pl.horizon_outcomes(todays, t.provider_registry, horizons)
-        out = spark.read.parquet(io.write_snapshot(outcomes, os.path.join(root, "outcomes"), as_of))
-        # A day without any usable response still gets its (empty) snapshot,
-        # so that the evaluation step scores the landed feed alone.
-        records = out.filter(F.col("reason").isNull())
-        io.write_snapshot(
-            records.select("location_id", "provider", "run_date", "target_date", "horizon_days", "tmax_c", "ingest_seq"),
-            rec_root,
-            as_of,
-        )
-        io.write_snapshot(out.filter(F.col("reason").isNotNull()).select("payload_id", "horizon_days", "reason"),
-                          os.path.join(root, "forecast_rejects"), as_of)
-        _mark(spark, root, as_of, "forecasts")
-
-    act_root = os.path.join(root, "actuals_history")
-    if not (resume and _done(spark, root, as_of, "observations")):
-        landed = t.observation_feed.filter(F.col("landed_on") <= day)
-        snap = landing_rows(t.observation_feed, as_of)
-        io.write_snapshot(snap, os.path.join(root, "actuals"), as_of)
-        io.write_snapshot(hi.actuals_history(landed), act_root, as_of)
-        _mark(spark, root, as_of, "observations")
+    if not steps.done("forecasts"):
+        forecast_ingest_run(spark, t.provider_payloads, t.provider_registry, root, as_of, horizons)
+        steps.mark("forecasts")
+
+    act_root = os.path.join(root, "actuals_by_day")
+    if not steps.done("observations"):
+        io.write_snapshot(landing_rows(t.observation_feed, as_of), os.path.join(root, "actuals"), as_of)
+        io.write_snapshot(hi.actuals_history(t.observation_feed.filter(F.col("landed_on") <= day)), act_root, as_of)
+        steps.mark("observations")
 
     mae_root = os.path.join(root, "mae")
-    if not (resume and _done(spark, root, as_of, "evaluation")):
+    if not steps.done("evaluation"):
         feed = t.forecast_feed.filter(utc_date("landed_at") <= day)
         feed_hist = hi.forecast_history(feed).select(*FORECAST_KEY, "tmax_c", "ingest_seq")
         records = spark.read.parquet(io.snapshot_folder(spark, rec_root, as_of))
@@ -355,7 +400,7 @@ def daily_cycle(
         io.write_snapshot(sc.mae_snapshot(det, as_of), mae_root, as_of)
         snap = io.read_snapshot(spark, mae_root, as_of, MAE_SNAPSHOT).drop("snapshot_date")
         upsert_score_history(spark, os.path.join(root, "score_history"), snap)
-        _mark(spark, root, as_of, "evaluation")
+        steps.mark("evaluation")
 
     schema = "provider string, evaluation_run_date date, mae_c double, observations_count int"
     return spark.read.schema(schema).parquet(io.snapshot_folder(spark, mae_root, as_of))

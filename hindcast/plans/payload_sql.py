@@ -157,9 +157,9 @@ PAYLOAD_SQL = {
 }
 
 
-def _daily_cycle(as_of: str = "2029-06-30") -> str:
-    """The day's MAE snapshot: feed landed by the day plus the day's records."""
-    day = f"DATE '{as_of}'"
+def _daily_cycle(start: str = "2029-06-30") -> str:
+    """MAE snapshot of the first day with a record: feed landed by the day plus the day's records."""
+    day = f"(SELECT min(run_date) FROM o WHERE reason IS NULL AND run_date >= DATE '{start}')"
     return f"""
 WITH o AS ({_outcomes((3,))}),
 rec AS (SELECT * FROM (

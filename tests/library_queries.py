@@ -4,6 +4,9 @@ from hindcast.plans import jobs, products, queries
 
 QUERY_FUNCTIONS = {
     **{n: getattr(queries, n) for n in dir(queries) if not n.startswith("_")},
+    "evaluation_report": jobs.evaluation_report,
+    "forecast_ingest": jobs.forecast_ingest,
+    "observation_ingest": jobs.observation_ingest,
     "evaluation_run": jobs.evaluation_run,
     "mae_snapshot": jobs.mae_snapshot,
     "mae_leaderboard": jobs.mae_leaderboard,

@@ -6,6 +6,7 @@ import tempfile
 
 import pytest
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from hindcast.plans import jobs
 from hindcast.schemas import DETAILED_EXPORT, FORECASTS
@@ -190,7 +191,45 @@ def test_month_tables_rewrite_only_touched_months(spark):
     assert rows == {(dt.date(2030, 1, 5), 1.0), (dt.date(2030, 2, 5), 3.0)}
 
 
-def test_write_report_writes_text(spark):
-    path = jobs.write_report(spark, data_dir("sf0.001"), root=scratch())
-    text = "".join(r.value + "\n" for r in spark.read.text(path).collect())
-    assert text.startswith("# Forecast evaluation") and "## Horizon 3 days" in text
+def test_evaluation_report_writes_text(spark):
+    root = scratch()
+    figures = jobs.evaluation_report(spark, data_dir("sf0.001"), root=root).collect()
+    text = "\n".join(r[0] for r in spark.read.text(os.path.join(root, "report", "v=0")).collect())
+    assert figures and all(f"## Horizon {r['horizon_days']} days" in text for r in figures)
+
+
+def test_a_failed_rerun_resumes_to_the_result_of_a_full_one(spark, monkeypatch):
+    """The feeds change between the first run and the rerun; nothing of the first run may be left."""
+    given, changed, root = data_dir("sf0.001"), scratch(), scratch()
+    for name in os.listdir(given):
+        if name != "forecast_feed.parquet":
+            os.symlink(os.path.join(given, name), os.path.join(changed, name))
+    feed = spark.read.parquet(os.path.join(given, "forecast_feed.parquet"))
+    feed.withColumn("tmax_c", F.col("tmax_c") + 5).write.parquet(os.path.join(changed, "forecast_feed.parquet"))
+    first = sorted(jobs.daily_cycle(spark, given, root=root).collect())
+
+    def fail(*_):
+        raise RuntimeError("the landing is not readable")
+
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "landing_rows", fail)
+        with pytest.raises(RuntimeError, match="not readable"):
+            jobs.daily_cycle(spark, changed, root=root)
+    resumed = sorted(jobs.daily_cycle(spark, changed, root=root, resume=True).collect())
+    assert resumed == sorted(jobs.daily_cycle(spark, changed).collect()) != first
+
+
+def test_a_day_without_records_is_an_error(spark):
+    with pytest.raises(ValueError, match="no forecast record"):
+        jobs.daily_cycle(spark, data_dir("sf0.001"), as_of="2031-01-01")
+
+
+def test_ingestion_stores_snapshots_and_rejects(spark):
+    d, root = data_dir("sf0.001"), scratch()
+    history = jobs.forecast_ingest(spark, d, root=root)
+    stored = spark.read.parquet(os.path.join(root, "forecast_records"))
+    assert stored.count() == history.count() and stored.filter("snapshot_date != run_date").isEmpty()
+    assert not spark.read.parquet(os.path.join(root, "rejects")).isEmpty()
+    actuals = jobs.observation_ingest(spark, d, root=root)
+    landed = spark.read.parquet(os.path.join(root, "actuals"))
+    assert landed.filter("date >= snapshot_date").isEmpty() and landed.select("location_id", "date").distinct().count() == actuals.count()
