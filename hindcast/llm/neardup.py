@@ -240,6 +240,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sketches = some.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
 
     compared = compare_pairs(candidate_pairs(sketches), sketches).checkpoint()
+    release_shuffles(spark)
     links = compared.where("100 * common >= 75 * together").select("a", "b")
     near = components(compared.where("2 * common >= together").select("a", "b"))
     found = components(links)
