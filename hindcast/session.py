@@ -5,10 +5,14 @@ from __future__ import annotations
 import gc
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
 
+# Python tells the JVM about once a second which objects it has dropped.
+GATEWAY_S = 1.5
+
 # Settings the jobs rely on: UTC session time, adaptive execution with skew
 # handling, and no web UI.
 DEFAULT_CONF = {
@@ -78,4 +82,5 @@ def release_shuffles(spark: SparkSession) -> None:
     otherwise happen long after a job with many steps has filled the disks.
     """
     gc.collect()
+    time.sleep(GATEWAY_S)
     spark.sparkContext._jvm.System.gc()
