@@ -1,4 +1,5 @@
-"""Products made from the histories: forecasts for further horizons, one blended forecast.
+"""Products made from the histories: forecasts for further horizons, a blended forecast,
+ranges around forecasts, and lists of what does not fit.
 
 Like the jobs, these functions write under a root and read back what they wrote.
 """
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StructField, StructType
 
+from hindcast.operators import diagnosis as dg
 from hindcast.operators import history as hi
 from hindcast.operators import payloads as pl
 from hindcast.operators import scoring as sc
@@ -114,3 +116,45 @@ def blended_forecast(spark: SparkSession, tables_dir: str, root: str | None = No
     t = Tables(spark, tables_dir)
     stored = publish_blend(spark, t.forecast_feed, t.observation_feed, root or job_dir(spark, "blended_forecast"))
     return stored.select("location_id", "run_date", "target_date", "horizon_days", "members", "forecast_c")
+
+
+# Ranges around forecasts -------------------------------------------------------------
+
+
+def forecast_intervals(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Every forecast with a 90 percent range; the coverage reached is stored as ``coverage``."""
+    t = Tables(spark, tables_dir)
+    root = root or job_dir(spark, "forecast_intervals")
+    dated = spark.read.parquet(io.write_version(tr.dated_forecasts(t.forecast_feed, t.observation_feed), spark, os.path.join(root, "dated")))
+    intervals = spark.read.parquet(io.write_version(dg.forecast_intervals(dated), spark, os.path.join(root, "intervals")))
+    io.write_version(dg.interval_coverage(intervals), spark, os.path.join(root, "coverage"))
+    return intervals.drop("error_c")
+
+
+# What does not fit -------------------------------------------------------------------
+
+
+def payload_reconciliation(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Stored forecasts against those that the raw responses give, per provider and horizon.
+
+    The keys that changed or lack a partner are stored as ``differences``, with both temperatures.
+    """
+    t = Tables(spark, tables_dir)
+    root = root or job_dir(spark, "payload_reconciliation")
+    outcomes = pl.horizon_outcomes(t.provider_payloads, t.provider_registry, range(16), dedupe=False)
+    records = outcomes.filter(F.col("reason").isNull()).select(*FORECAST_KEY, "tmax_c", pl.arrival())
+    keys = dg.reconcile(hi.forecast_history(t.forecast_feed), hi.latest_per_key(records, FORECAST_KEY, "arrival"))
+    keys = spark.read.parquet(io.write_version(keys, spark, os.path.join(root, "keys")))
+    io.write_version(keys.filter("status != 'same'"), spark, os.path.join(root, "differences"))
+    return dg.reconciliation_counts(keys)
+
+
+def suspect_observations(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Station values that the forecasts jointly contradict; ``ranking`` is stored with and without them."""
+    t = Tables(spark, tables_dir)
+    root = root or job_dir(spark, "suspect_observations")
+    detailed = sc.detailed_rows(t.forecast_feed, t.observation_feed)
+    detailed = spark.read.parquet(io.write_version(detailed, spark, os.path.join(root, "detailed")))
+    suspects = spark.read.parquet(io.write_version(dg.suspect_observations(detailed), spark, os.path.join(root, "suspects")))
+    io.write_version(dg.ranking_without(detailed, suspects), spark, os.path.join(root, "ranking"))
+    return suspects

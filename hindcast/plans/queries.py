@@ -15,12 +15,15 @@ from hindcast.functions.columns import is_number
 from hindcast.operators import analytics as an
 from hindcast.operators import cleaning as cl
 from hindcast.operators import climate as cm
+from hindcast.operators import diagnosis as dg
 from hindcast.operators import history as hi
 from hindcast.operators import monitoring as mo
+from hindcast.operators import neighbours as nb
 from hindcast.operators import payloads as pl
 from hindcast.operators import scoring as sc
 from hindcast.operators import track_record as tr
 from hindcast.schemas import DETAILED_KEY
+from hindcast.session import shared_dir
 from hindcast.sources.tables import Tables
 
 FLAGSHIP_HORIZON = 3
@@ -221,6 +224,25 @@ def temperature_regimes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cm.temperature_regimes(_with_normals(spark, tables_dir))
 
 
+# Changes, clocks and new sites ----------------------------------------------------
+
+
+def accuracy_shift(spark: SparkSession, tables_dir: str, min_rows: int = 30) -> DataFrame:
+    return dg.accuracy_shift(detailed(spark, tables_dir), min_rows)
+
+
+def day_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return dg.day_alignment(hi.forecast_history(t.forecast_feed), hi.actuals_history(t.observation_feed), t.locations)
+
+
+def new_site_choice(spark: SparkSession, tables_dir: str, neighbours: int = 5) -> DataFrame:
+    """Sums per site are small and read several times, so they are stored once."""
+    shared_dir(spark)
+    scores = nb.site_scores(detailed(spark, tables_dir)).checkpoint()
+    return nb.new_site_choice(scores, Tables(spark, tables_dir).locations, neighbours)
+
+
 # Pending and missing observations ----------------------------------------------
 
 

@@ -471,10 +471,12 @@ def reference_sql(name: str) -> str:
 
 def reference_sql_all() -> dict[str, str]:
     """Reference SQL of every registered query that has one."""
+    from hindcast.plans.diagnosis_sql import DIAGNOSIS_SQL
     from hindcast.plans.payload_sql import PAYLOAD_SQL
     from hindcast.plans.track_record_sql import TRACK_RECORD_SQL
 
     out = {k: v for k, v in SQL.items() if k != "forecast_history_rows"}
     out.update(PAYLOAD_SQL)
     out.update(TRACK_RECORD_SQL)
+    out.update(DIAGNOSIS_SQL)
     return out

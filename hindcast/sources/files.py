@@ -37,6 +37,12 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern."""
+    p, fs = _fs_path(spark, pattern)
+    return sorted(str(s.getPath().toString()) for s in fs.globStatus(p) or [])
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (left as it is when it exists)."""
     p, fs = _fs_path(spark, path)
@@ -183,14 +189,14 @@ def read_snapshot(spark: SparkSession, root: str, as_of, schema: StructType) ->
 
 
 def scan_snapshots(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Union of the current version of every snapshot under ``root``, duplicates kept.
+    """Union of the current version of every snapshot under ``root``, duplicates kept, in date order.
 
-    The snapshot date is kept as a column so that callers can order or
-    deduplicate by it. No snapshot at all is an error.
+    The snapshot date is kept as a column so that callers can deduplicate by
+    it. No snapshot at all is an error.
     """
     if not current_partitions(spark, root, "snapshot_date"):
         raise FileNotFoundError(f"no snapshot under {root}")
-    return read_partitions(spark, root, schema, "snapshot_date", DateType())
+    return read_partitions(spark, root, schema, "snapshot_date", DateType()).orderBy("snapshot_date")
 
 
 # Month-partitioned tables ---------------------------------------------------------

@@ -16,4 +16,7 @@ QUERY_FUNCTIONS = {
     "dashboard_refresh": jobs.dashboard_refresh,
     "horizon_backfill": products.horizon_backfill,
     "blended_forecast": products.blended_forecast,
+    "forecast_intervals": products.forecast_intervals,
+    "payload_reconciliation": products.payload_reconciliation,
+    "suspect_observations": products.suspect_observations,
 }
