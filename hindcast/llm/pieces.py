@@ -91,6 +91,7 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.names = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}  # ids of pieces, as 32-bit integers
 
     def learn(self, words: list[str]) -> None:
@@ -132,6 +133,36 @@ def encode_block(block: Block, encoder: PieceEncoder) -> tuple[np.ndarray, np.nd
     return ids[spread(starts[pieces.code], own)], counts
 
 
+def texts_with(names: list[bytes], block: Block) -> np.ndarray:
+    """Numbers of the texts of a block that hold any of ``names``, whatever the case of A-Z."""
+    data, found = LOWER[block.data].tobytes(), []
+    for name in filter(None, names):
+        at = data.find(name)
+        while at >= 0:
+            text = int(np.searchsorted(block.offsets, at, "right")) - 1
+            found.append(text)
+            at = data.find(name, int(block.offsets[text + 1]))
+    return np.unique(np.array(found, np.int64))
+
+
+def encode_with_names(block: Block, encoder: PieceEncoder) -> tuple[np.ndarray, np.ndarray]:
+    """As ``encode_block``, but names of special tokens in a text become these tokens.
+
+    The few texts that hold such a name are encoded whole.
+    """
+    ids, lengths = encode_block(block, encoder)
+    named = texts_with(encoder.names, block)
+    if not len(named):
+        return ids, lengths
+    parts = np.split(ids, np.cumsum(lengths)[:-1])
+    encoder.tokenizer.encode_special_tokens = False
+    for k in named.tolist():
+        text = block.data[block.offsets[k] : block.offsets[k + 1]].tobytes().decode()
+        parts[k] = np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+    encoder.tokenizer.encode_special_tokens = True
+    return np.concatenate(parts), np.array([len(p) for p in parts], np.int64)
+
+
 def read_model(name: str, folder: str | None = None) -> str:
     """Text of a tokenizer file, from ``folder`` or the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:

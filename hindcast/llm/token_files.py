@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hindcast.llm.pieces import PieceEncoder, encode_block, read_model
+from hindcast.llm.pieces import PieceEncoder, encode_with_names, read_model
 from hindcast.llm.words import text_blocks
 from hindcast.session import job_dir
 
@@ -63,7 +63,8 @@ def write_token_files(docs: DataFrame, path: str, model: str, end_id: int = END_
     """Encode ``text`` of all documents, in ascending ``doc_id`` order, into files under ``path``.
 
     ``model`` is the content of a tokenizer file. Each document is closed with
-    ``end_id``; a null or empty text has only that. A null id comes first,
+    ``end_id``; a null or empty text has only that. The name of a special token
+    in a text becomes that token, as the tokenizer itself has it. A null id comes first,
     rows of equal id follow each other in no set order. An empty table gives
     files without rows.
     """
@@ -73,7 +74,7 @@ def write_token_files(docs: DataFrame, path: str, model: str, end_id: int = END_
         encoder, segment = PieceEncoder(model), 0
         for batch in batches:
             for block in text_blocks(batch.column(1), SEGMENT_BYTES):
-                ids, lengths = encode_block(block, encoder)
+                ids, lengths = encode_with_names(block, encoder)
                 closed = np.insert(ids, np.cumsum(lengths), end_id)
                 planes, ends = pack_ids(closed)
                 doc_ids = batch.column(0).slice(block.first, len(block))

@@ -8,8 +8,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
-from hindcast.llm import ctw, mixing, neardup, piece_model, quality, repeats, token_counts, token_files, topk, toxicity
+from hindcast.llm import ctw, mixing, neardup, piece_model, pieces, quality, repeats, token_counts, token_files, topk, toxicity
 from hindcast.llm.pieces import PieceEncoder, read_model
 from hindcast.llm.words import text_blocks
 
@@ -151,7 +152,7 @@ def test_piece_paths_are_the_best():
 
 def test_token_files_and_counts(spark, docs, empty, tmp_path):
     model = read_model("word_bpe_49k.json")
-    encode = lambda t: PieceEncoder(model).tokenizer.encode(t, add_special_tokens=False).ids
+    encode = lambda t: Tokenizer.from_str(model).encode(t, add_special_tokens=False).ids
     token_files.write_token_files(docs, str(tmp_path / "ids"), model)
     start = 0
     for r in token_files.read_token_files(spark, str(tmp_path / "ids")).orderBy("doc_id").collect():
@@ -162,6 +163,18 @@ def test_token_files_and_counts(spark, docs, empty, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_names_of_special_tokens_are_encoded_as_the_tokenizer_does():
+    model = read_model("word_bpe_49k.json")
+    plain, encoder = Tokenizer.from_str(model), PieceEncoder(model)
+    names = [t.content for t in plain.get_added_tokens_decoder().values()][:3]
+    assert names
+    rows = ["", "no name here", *names, *(f"Ab {n}{n} c,{n.upper()} {n[:-1]} é{n}" for n in names), "last one", names[0][1:]]
+    (block,) = text_blocks(token_counts.pa.array(rows))
+    ids, lengths = pieces.encode_with_names(block, encoder)
+    want = [plain.encode(t, add_special_tokens=False).ids for t in rows]
+    assert lengths.tolist() == [len(w) for w in want] and ids.tolist() == [i for w in want for i in w]
+
+
 def test_edited_counts_equal_a_new_count():
     encoder, rng = PieceEncoder(read_model("word_bpe_49k.json")), random.Random(3)
     for _ in range(60):
