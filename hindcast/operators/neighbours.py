@@ -68,12 +68,14 @@ def new_site_choice(scores: DataFrame, locations: DataFrame, neighbours: int = 5
     """The provider that a site's neighbours recommend, beside the one its own scores favour.
 
     ``scores`` is what ``site_scores`` returns; it is read several times and should be stored.
+    Sites and their neighbours are small and stored as checkpoints.
     """
     key = ["location_id", "horizon_days"]
     mean = F.col("total") / F.col("n")
     best = F.struct(F.round(mean, 9), F.col("provider"))
     sites = locations.join(scores, "location_id", "left_semi").filter(is_number("latitude") & is_number("longitude"))
-    pairs = nearest_sites(sites, neighbours)
+    sites = sites.select("location_id", "latitude", "longitude").checkpoint()
+    pairs = nearest_sites(sites, neighbours).checkpoint()
     lent = scores.withColumnRenamed("location_id", "neighbour_id").join(pairs, "neighbour_id")
     pooled = lent.groupBy(*key, "provider").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     chosen = pooled.groupBy(*key).agg(F.min_by("provider", best).alias("chosen_provider"))
