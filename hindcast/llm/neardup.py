@@ -9,18 +9,20 @@ connected documents.
    as shared shingles.
 2. Documents with equal sets form a class; only its smallest id goes on.
 3. Documents that agree in any band of registers are candidates. Each band's
-   bucket pairs its members with its smallest and its largest id, never all
-   with all. The likelihood of both sketches sorts out chance meetings, the
-   full sets decide.
-4. In a bucket, two members may be linked with each other but not with the
-   ends. Such members lie in one neighbourhood: documents that share at least
-   half of their shingles with an end. Where a neighbourhood is not yet one
+   bucket is split by set size, and its members are paired with the smallest
+   id of each size near their own, the pivots, never all with all. Thus long
+   pages do not stand between short ones that hold the same notice. The
+   likelihood of both sketches sorts out chance meetings, the full sets decide.
+4. In a bucket, two members may be linked with each other but not with a
+   pivot. Such members lie in one neighbourhood: documents that share at least
+   half of their shingles with a pivot. Where a neighbourhood is not yet one
    group, its smaller groups are compared with all its documents, full sets in
    blocks of bounded size, so that no such link is lost.
 """
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 
@@ -39,6 +41,8 @@ BANDS, ROWS = 42, 6
 REGISTERS = BANDS * ROWS
 # Neighbouring register values differ by this factor in the minima they stand for.
 BASE = 1.001
+# Sets of one size class differ by less than this factor; linked sets differ by its square at most.
+SIZE_STEP = (4 / 3) ** 0.5
 # Candidates with a smaller estimate are not compared: five standard errors below one half.
 LEAST_ESTIMATE = 0.35
 MEMBER_BLOCK, QUERY_BLOCK = 2_048, 512
@@ -125,15 +129,23 @@ def summarize(docs: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of documents that agree in a band; one of them is an end of the band's bucket."""
+    """Pairs ``a`` < ``b`` of documents of like size that agree in a band; one of them is a pivot of the band's bucket.
+
+    Linked sets lie at most two size classes apart, so each member meets the
+    pivots of its own class and of the next two: any two linked members have one in common.
+    """
     band = F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
         lambda k: F.xxhash64(k, F.substring("registers", k * 2 * ROWS + 1, F.lit(2 * ROWS))),
     )
-    members = sketches.select(F.col("doc_id").alias("id"), F.explode(band).alias("band"))
+    size = F.floor(F.log("n_shingles") / math.log(SIZE_STEP)).cast("int")
+    members = sketches.select(F.col("doc_id").alias("id"), size.alias("size"), F.explode(band).alias("band"))
     ends = members.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    paired = members.join(ends, "band").select(F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("id").alias("b")), F.struct(F.col("id").alias("a"), F.col("high").alias("b")))).alias("pair"))
-    return paired.select("pair.*").where("a < b").distinct()
+    members = members.join(ends.select("band"), "band")
+    pivots = members.groupBy("band", "size").agg(F.min("id").alias("pivot"))
+    pivots = pivots.select("band", "pivot", F.explode(F.sequence(F.col("size") - 2, F.col("size"))).alias("size"))
+    paired = members.join(pivots, ["band", "size"]).where("id != pivot")
+    return paired.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
 
 
 def compare_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:

@@ -79,6 +79,17 @@ def test_near_duplicate_groups(docs, empty):
     assert neardup.near_duplicate_groups(empty).count() == 0
 
 
+def test_short_pages_among_longer_ones_with_the_same_notice(spark):
+    """Two pages, just similar enough, are found among many longer pages that hold their notice."""
+    notices, longer = 20, 3_000
+    notice = "transform(sequence(1, 64), k -> concat_ws('-', 'notice', notice, k))"
+    own = f"transform(sequence(1, if(page in ({longer // 2}, {longer // 2 + 1}), 10, 60)), k -> concat_ws('-', id, k))"
+    pages = spark.range(notices * longer).selectExpr("id", f"id div {longer} notice", f"id % {longer} page")
+    found = neardup.near_duplicate_groups(pages.selectExpr("id doc_id", f"concat_ws(' ', {notice}, {own}) text"))
+    linked = {(r["component_id"], r["doc_id"]) for r in found.where("doc_id != component_id").collect()}
+    assert linked == {(at, at + 1) for at in range(longer // 2, notices * longer, longer)}
+
+
 def test_links_that_only_a_neighbourhood_shows(spark):
     """Two documents linked with each other, not with the rest of their neighbourhood."""
     sets = [np.arange(100), np.arange(30, 130), np.arange(32, 132)]
