@@ -331,16 +331,12 @@ def pairwise_sign_test(detailed: DataFrame, providers: Sequence[str]) -> DataFra
 
 # Resampled MAE intervals -----------------------------------------------------
 
-# Cumulative Poisson(1) probabilities P(K <= k) for k = 0..8.
-POISSON1_CDF = (0.36787944117144233, 0.7357588823428847, 0.9196986029286058, 0.9810118431238462,
-                0.9963401531726563, 0.9994058151824183, 0.9999167588507841, 0.9999897508033664,
-                0.9999988747974149)
-
-
 def _poisson1(u: Column) -> Column:
-    k = F.lit(len(POISSON1_CDF))
-    for i, p in reversed(list(enumerate(POISSON1_CDF))):
-        k = F.when(u < p, i).otherwise(k)
+    """The Poisson(1) value at quantile ``u``; the chance of more than 18 is below the step between quantiles."""
+    chances = [math.exp(-1) / math.factorial(k) for k in range(19)]
+    k = F.lit(len(chances))
+    for i in reversed(range(len(chances))):
+        k = F.when(u < math.fsum(chances[: i + 1]), i).otherwise(k)
     return k
 
 

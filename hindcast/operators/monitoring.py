@@ -7,7 +7,7 @@ those small aggregates are joined, so no row-level table is joined twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hindcast.functions.columns import clean_provider, is_number, lenient_number
@@ -163,6 +163,21 @@ def provider_coverage(universe: DataFrame, forecasts: DataFrame, detailed: DataF
     )
 
 
+def _one_row_per_location(*parts: DataFrame) -> DataFrame:
+    """Bring aggregates together that each have one row per location and columns of their own.
+
+    They are stacked and folded, so no part is read twice to find out which locations there are.
+    """
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    return stacked.groupBy(LOC).agg(*[F.max(c).alias(c) for c in stacked.columns if c != LOC])
+
+
+def _count(name: str) -> Column:
+    return F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)
+
+
 def readiness(
     forecasts: DataFrame,
     actual_rows: DataFrame,
@@ -175,43 +190,37 @@ def readiness(
 
     ``forecasts`` is the forecast history with numeric temperatures,
     ``actual_rows`` the accepted observation rows (location_id, date).
+    Locations that only ``universe`` or ``ranking`` name are not listed.
     """
-    obs_days = actual_rows.select(LOC, "date").distinct()
-    f = forecasts.groupBy(LOC).agg(F.count(F.lit(1)).alias("forecast_rows"))
-    a = obs_days.groupBy(LOC).agg(F.count(F.lit(1)).alias("actual_days"))
-    pend = (
-        pending_forecasts(forecasts, obs_days)
+    listed = F.lit(True).alias("listed")
+    days = actual_rows.select(LOC, F.col("date").alias("target_date")).distinct()
+    pending = F.col("observed").isNull()
+    f = (
+        forecasts.join(days.withColumn("observed", F.lit(True)), [LOC, "target_date"], "left")
         .groupBy(LOC)
-        .agg(F.count(F.lit(1)).alias("pending_rows"), F.min("target_date").alias("next_target"))
+        .agg(
+            F.count(F.lit(1)).alias("forecast_rows"),
+            F.count_if(pending).alias("pending_rows"),
+            F.min(F.when(pending, F.col("target_date"))).alias("next_target"),
+            listed,
+        )
     )
-    ev = detailed.groupBy(LOC).agg(F.countDistinct("provider").alias("evaluated_providers"))
+    a = days.groupBy(LOC).agg(F.count(F.lit(1)).alias("actual_days"), listed)
+    ev = detailed.groupBy(LOC).agg(F.countDistinct("provider").alias("evaluated_providers"), listed)
     pc = universe.groupBy(LOC).agg(F.count(F.lit(1)).alias("provider_count"))
-    ready = ranking.select(LOC).distinct().withColumn("ready", F.lit(True))
-    locs = (
-        forecasts.select(LOC)
-        .union(actual_rows.select(LOC))
-        .union(detailed.select(LOC))
-        .union(summary.select(LOC))
-        .distinct()
-    )
-    j = locs
-    for part in (f, a, pend, ev, pc, ready):
-        j = j.join(part, LOC, "left")
-
-    def z(c):
-        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
-
-    percent = F.round(z("evaluated_providers") / F.greatest(z("provider_count"), F.lit(1)) * 100).cast("int")
-    return j.select(
+    ready = ranking.select(LOC, F.lit(True).alias("ready"))
+    found = _one_row_per_location(f, a, ev, summary.select(LOC, listed), pc, ready).filter("listed")
+    share = _count("evaluated_providers") / F.greatest(_count("provider_count"), F.lit(1))
+    return found.select(
         LOC,
-        z("forecast_rows").alias("forecast_rows"),
-        z("actual_days").alias("actual_days"),
-        z("pending_rows").alias("pending_rows"),
+        _count("forecast_rows"),
+        _count("actual_days"),
+        _count("pending_rows"),
         "next_target",
-        z("evaluated_providers").alias("evaluated_providers"),
-        z("provider_count").alias("provider_count"),
+        _count("evaluated_providers"),
+        _count("provider_count"),
         F.coalesce(F.col("ready"), F.lit(False)).alias("ready"),
-        percent.alias("percent"),
+        F.round(share * 100).cast("int").alias("percent"),
     )
 
 
@@ -224,7 +233,12 @@ def summary_kpis(
     ranking: DataFrame,
 ) -> DataFrame:
     """Per location: leader, provider and comparison counts, evaluated range,
-    and the latest date seen in any input (it may lie in the future)."""
+    and the latest date seen in any input (it may lie in the future).
+
+    ``forecasts`` is the whole forecast history; forecasts without a numeric
+    temperature name their location but no date. ``locations`` adds locations
+    that none of the other inputs may name.
+    """
     best = ranking.filter(F.col("rank") == 1).select(
         LOC,
         F.col("provider").alias("best_provider"),
@@ -236,22 +250,19 @@ def summary_kpis(
         F.count(F.lit(1)).alias("comparison_count"),
         F.min("target_date").alias("first_evaluated"),
         F.max("target_date").alias("last_evaluated"),
-        F.max("run_date").alias("_detail_run"),
+        F.max("run_date").alias("latest_data_date"),
     )
-    f = forecasts.groupBy(LOC).agg(F.max("run_date").alias("_f_run"), F.max("target_date").alias("_f_target"))
-    a = actual_rows.groupBy(LOC).agg(F.max("date").alias("_a_date"))
-    j = locations.select(LOC).distinct()
-    for part in (best, pc, d, f, a):
-        j = j.join(part, LOC, "left")
-    latest = F.greatest("_f_run", "_f_target", "_a_date", "_detail_run")
-    return j.select(
+    newest = F.when(is_number("tmax_c"), F.greatest("run_date", "target_date"))
+    f = forecasts.groupBy(LOC).agg(F.max(newest).alias("latest_data_date"))
+    a = actual_rows.groupBy(LOC).agg(F.max("date").alias("latest_data_date"))
+    return _one_row_per_location(f, a, d, pc, best, locations.select(LOC)).select(
         LOC,
         "best_provider",
         "best_mae_c",
         "best_observations",
-        F.coalesce(F.col("provider_count"), F.lit(0)).cast("bigint").alias("provider_count"),
-        F.coalesce(F.col("comparison_count"), F.lit(0)).cast("bigint").alias("comparison_count"),
+        _count("provider_count"),
+        _count("comparison_count"),
         "first_evaluated",
         "last_evaluated",
-        latest.alias("latest_data_date"),
+        "latest_data_date",
     )

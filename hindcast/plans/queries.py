@@ -345,12 +345,11 @@ def summary_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranking = mo.reconciled_ranking(t.summary_export, det)
     acc = hi.accepted_observations(t.observation_feed)
     locs = (
-        t.forecast_feed.select("location_id")
-        .union(t.observation_feed.select("location_id"))
+        t.observation_feed.select("location_id")
         .union(t.detailed_export.select("location_id"))
         .union(t.summary_export.select("location_id"))
     )
-    return mo.summary_kpis(locs, _numeric_history(t), acc, det, universe, ranking)
+    return mo.summary_kpis(locs, hi.forecast_history(t.forecast_feed), acc, det, universe, ranking)
 
 
 # Payloads ----------------------------------------------------------------------

@@ -68,3 +68,11 @@ def test_forecasts_meet_their_records_without_pairs(spark):
     p = plan(q.bias_corrected_forecast(spark, data_dir("sf0.01")))
     assert p.count("Join") == 1 and "Window" in p and "NestedLoop" not in p and "Cartesian" not in p
     assert "EvalPython" not in plan(q.climatology_skill(spark, data_dir("sf0.01")))
+
+
+def test_monitoring_reads_the_forecast_feed_twice_at_most(spark):
+    """Once for the history, once for the providers that were ever named."""
+    for name in ("readiness", "summary_kpis"):
+        p = getattr(q, name)(spark, data_dir("sf0.01"))._jdf.queryExecution().optimizedPlan()
+        reads = [leaf for leaf in p.collectLeaves().mkString("\n").split("\n") if "horizon_days" in leaf]
+        assert len(reads) == 2, name
