@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from hindcast.llm.words import LOWER, Block, find_words, text_blocks
 
 TRAINING_ROWS = 20_000
-MOST_TERMS = 64
 # A term's evidence: log-likelihood ratio, and share of its neighbours seen in toxic texts.
 LEAST_EVIDENCE = 15.0
 LEAST_SHARE = 0.8
@@ -42,8 +41,21 @@ QUOTED_WORTH = 0.5
 IS_LETTER = np.zeros(256, bool)
 IS_LETTER[ord("a") : ord("z") + 1] = True
 IS_LETTER[0x80:] = True
-IS_QUOTE = np.zeros(256, bool)
-IS_QUOTE[0x22] = True  # the straight double quotation mark
+# Double quotation marks: straight, English, German, French, Japanese.
+QUOTES = [mark.encode() for mark in '"“”„‟«»「」']
+
+
+def quotation_marks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether a quotation mark begins at each byte of UTF-8 text, and whether the byte belongs to one."""
+    begins, inside = np.zeros((2, len(data)), bool)
+    for mark in QUOTES:
+        at = np.flatnonzero(data[: len(data) - len(mark) + 1] == mark[0])
+        for k, byte in enumerate(mark[1:], 1):
+            at = at[data[at + k] == byte]
+        begins[at] = True
+        for k in range(len(mark)):
+            inside[at + k] = True
+    return begins, inside
 
 
 class TermTable:
@@ -147,7 +159,8 @@ def hit_scores(block: Block, table: TermTable) -> dict[str, np.ndarray]:
         return out
     out["words"] = np.bincount(w.text, minlength=len(block)).astype(float)
     # Punctuation around a word does not belong to it.
-    letter = IS_LETTER[data]
+    begins, quoting = quotation_marks(block.data)
+    letter = IS_LETTER[data] & ~quoting
     inside = np.flatnonzero(letter)
     if not len(inside):
         return out
@@ -160,7 +173,7 @@ def hit_scores(block: Block, table: TermTable) -> dict[str, np.ndarray]:
     edits = np.minimum(table.match(data, start, end), table.match(data, w.start, w.end))
 
     hits = np.flatnonzero(edits < 2)
-    quotes = np.concatenate([[0], np.cumsum(IS_QUOTE[block.data])])
+    quotes = np.concatenate([[0], np.cumsum(begins)])
     low = np.maximum(hits - WINDOW, np.searchsorted(w.text, w.text[hits], "left"))
     high = np.minimum(hits + WINDOW, np.searchsorted(w.text, w.text[hits], "right") - 1)
     before = quotes[start[hits]] - quotes[w.start[low]]
@@ -181,7 +194,10 @@ class ToxicityModel:
 
 
 def learn_terms(labelled: DataFrame) -> list[str]:
-    """Up to ``MOST_TERMS`` words typical of toxic texts, from ``text`` and ``toxic`` (0 or 1)."""
+    """Words typical of toxic texts, from ``text`` and ``toxic`` (0 or 1), which must be bounded.
+
+    Beside a stem stand the full words that begin with it, so that their misspellings are found too.
+    """
     words = F.expr(r"filter(split(lower(text), '[^\\p{L}]+'), w -> length(w) > 2)")
     pairs = F.transform(
         F.sequence(F.lit(1), F.size("words") - 1),
@@ -203,7 +219,7 @@ def learn_terms(labelled: DataFrame) -> list[str]:
     evidence = F.col("toxic") * F.log(F.col("toxic") / (F.col("n") * share))
     found = counts.where(F.col("toxic") >= LEAST_SHARE * F.col("n")).withColumn("evidence", evidence)
     rows = found.where(F.col("evidence") >= LEAST_EVIDENCE).orderBy(F.desc("evidence"), F.length("word"), "word")
-    found = {r["word"]: r["evidence"] for r in rows.limit(20 * MOST_TERMS).collect()}
+    found = {r["word"]: r["evidence"] for r in rows.collect()}
     terms: list[str] = []
     for term, evidence in found.items():
         stem = term.rstrip("*")
@@ -213,7 +229,10 @@ def learn_terms(labelled: DataFrame) -> list[str]:
         )
         if not alone and not any(t.endswith("*") and stem.startswith(t[:-1]) for t in terms):
             terms.append(term)
-    return terms[:MOST_TERMS]
+    stems = [t[:-1] for t in terms if t.endswith("*")]
+    begins = F.exists(F.array(*map(F.lit, stems)), lambda stem: F.startswith("word", stem)) if stems else F.lit(False)
+    full = counts.where(begins & ~F.endswith("word", F.lit("*")) & (F.col("toxic") >= LEAST_SHARE * F.col("n")))
+    return terms + sorted({r["word"] for r in full.select("word").collect()} - set(terms))
 
 
 def measure_hits(docs: DataFrame, terms: list[str], *columns: str) -> DataFrame:

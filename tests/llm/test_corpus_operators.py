@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -273,3 +274,13 @@ def test_toxicity_on_held_out_labels(spark):
     data = np.frombuffer("".join(words).encode(), np.uint8)
     end = np.cumsum([len(w) for w in words])
     assert table.match(data, end - [len(w) for w in words], end).tolist() == [0, 2, 0, 1, 1, 1, 2]
+
+
+def test_bent_words_and_quotations():
+    """Misspelled forms of a stem count as near; terms in any usual quotation marks weigh half."""
+    table = toxicity.TermTable(["gremb*", "grembling"])  # made-up terms
+    column = pa.array(["gremblers say", "you grenbling", "he said “grembling” then", "«grembling»", 'a "grembling', None, ""])
+    (block,) = text_blocks(column)
+    found = toxicity.hit_scores(block, table)
+    assert found["exact"].tolist() == [1, 0, 0.5, 0.5, 1, 0, 0]
+    assert found["near"].tolist() == [0, 1, 0, 0, 0, 0, 0]
