@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hindcast.llm.words import LOWER, Block, find_words, text_blocks
+from hindcast.session import shared_dir
 
 TRAINING_ROWS = 20_000
 # A term's evidence: log-likelihood ratio, and share of its neighbours seen in toxic texts.
@@ -213,7 +214,9 @@ def learn_terms(labelled: DataFrame) -> list[str]:
     stems = [F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEM_LETTERS]
     seen = seen.withColumn("word", F.explode(F.array("word", *stems))).where("word is not null")
     counts = seen.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
-    share = seen.agg(F.avg("toxic")).first()[0]
+    shared_dir(labelled.sparkSession)
+    counts = counts.checkpoint()
+    share = counts.agg(F.try_divide(F.sum("toxic"), F.sum("n"))).first()[0]
     if not share or share == 1:
         return []
     evidence = F.col("toxic") * F.log(F.col("toxic") / (F.col("n") * share))
