@@ -291,15 +291,14 @@ def sign_test_p(k: pd.Series, m: pd.Series) -> pd.Series:
 def pairwise_sign_test(detailed: DataFrame, providers: Sequence[str]) -> DataFrame:
     """Per horizon and provider pair, errors compared on shared contests.
 
-    Contest rows are pivoted to one row per contest with a column per
-    provider (the contest grouping is covered by the match partitioning),
-    and every pair is compared column-wise inside one aggregate; pairs of
-    rows are never materialized. ``providers`` is the provider list, a
-    handful of names.
+    Contest rows are folded in one aggregate to one row per contest with a
+    column per provider (the contest grouping is covered by the match
+    partitioning), so a task holds contests, not single scores. Every pair is
+    then compared column-wise; pairs of rows are never materialized.
+    ``providers`` is the provider list, a handful of names.
     """
     provs = sorted(set(providers))
     rows = detailed.filter(F.col("abs_error_c").isNotNull())
-    wide = rows.groupBy(*CONTEST).pivot("provider", provs).agg(F.first("abs_error_c"))
     pairs = [(a, b) for i, a in enumerate(provs) for b in provs[i + 1:]]
     if not pairs:
         return rows.sparkSession.createDataFrame(
@@ -307,6 +306,8 @@ def pairwise_sign_test(detailed: DataFrame, providers: Sequence[str]) -> DataFra
             "horizon_days int, provider_a string, provider_b string, n_common bigint, a_better bigint, "
             "b_better bigint, ties bigint, mean_diff_c double, p_value double",
         )
+    errors = [F.first(F.when(F.col("provider") == p, F.col("abs_error_c")), ignorenulls=True).alias(p) for p in provs]
+    wide = rows.groupBy(*CONTEST).agg(*errors)
     aggs = []
     for n, (a, b) in enumerate(pairs):
         ea, eb = F.col(f"`{a}`"), F.col(f"`{b}`")

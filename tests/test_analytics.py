@@ -1,6 +1,7 @@
 """Approximate and statistical queries checked against brute-force answers."""
 
 import math
+import re
 
 import pandas as pd
 import pytest
@@ -92,3 +93,14 @@ def test_reject_rate_adds_up(spark):
     assert rates.attempts.sum() == rejects + records
     assert rates.rejected.sum() == rejects
     assert isinstance(rates, pd.DataFrame)
+
+
+def test_sign_test_holds_contests_not_single_scores(spark, capsys):
+    rows = [(1, 3, d, p, e) for d, errors in enumerate([(1.0, 2.0), (3.0, 1.0), (2.0, 2.0), (1.0, None)]) for p, e in zip("ab", errors)]
+    scores = spark.createDataFrame(rows, "location_id long, horizon_days int, target_date int, provider string, abs_error_c double")
+    got = an.pairwise_sign_test(scores, ["b", "a"])
+    assert [tuple(r) for r in got.collect()] == [(3, "a", "b", 3, 1, 1, 1, 1 / 3, 1.0)]
+    capsys.readouterr()
+    got.explain()
+    keys = re.findall(r"keys=\[([^\]]*)\]", capsys.readouterr().out)
+    assert keys and not [k for k in keys if "provider" in k]
