@@ -251,7 +251,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     classes = some.groupBy("n_shingles", "same").agg(F.min("doc_id").alias("first"))
     sketches = some.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
 
-    compared = compare_pairs(candidate_pairs(sketches), sketches).checkpoint()
+    # Each step is stored before the next one moves the sets, so that the disk holds the shuffles of one at a time.
+    pairs = candidate_pairs(sketches).checkpoint()
+    release_shuffles(spark)
+    compared = compare_pairs(pairs, sketches).checkpoint()
     release_shuffles(spark)
     links = compared.where("100 * common >= 75 * together").select("a", "b")
     near = components(compared.where("2 * common >= together").select("a", "b"))
@@ -260,6 +263,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         "id", "near", F.coalesce("component", "id").alias("component")
     )
     more = links_inside(members, sketches).checkpoint()
+    release_shuffles(spark)
     if not more.isEmpty():
         found = components(found.select("id", "component").union(more))
 

@@ -80,6 +80,21 @@ def test_near_duplicate_groups(docs, empty):
     assert neardup.near_duplicate_groups(empty).count() == 0
 
 
+def test_candidates_are_stored_before_sets_move(docs, monkeypatch, capsys):
+    """Otherwise the disk holds the shuffles of both steps at once."""
+    plans, compare = [], neardup.compare_pairs
+
+    def watched(pairs, sketches):
+        capsys.readouterr()
+        pairs.explain()
+        plans.append(capsys.readouterr().out)
+        return compare(pairs, sketches)
+
+    monkeypatch.setattr(neardup, "compare_pairs", watched)
+    neardup.near_duplicate_groups(docs)
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
 def test_short_pages_among_longer_ones_with_the_same_notice(spark):
     """Two pages, just similar enough, are found among many longer pages that hold their notice."""
     notices, longer = 20, 3_000
