@@ -274,6 +274,29 @@ def _latest_before(spark: SparkSession, root: str, part: str, batch_id: int) ->
     return earlier[max(earlier)] if earlier else None
 
 
+def _rescored(spark: SparkSession, out_root: str, months: list, keys: DataFrame) -> DataFrame:
+    """Detailed rows of the (location, day) pairs in ``keys``, from the stores of their months.
+
+    Rows are picked, reduced to the latest and matched by location and day, so
+    that large stores are moved once for all three steps.
+    """
+    fh = hi.latest_per_key(
+        _in_months(spark, out_root, "forecast_store", FORECAST_STORE, months)
+        .drop("day", "month")
+        .join(keys.withColumnRenamed("day", "target_date"), ["location_id", "target_date"], "left_semi"),
+        ("location_id", "provider", "run_date", "target_date", "horizon_days"),
+        "ingest_seq",
+    )
+    ah = hi.latest_per_key(
+        _in_months(spark, out_root, "actual_store", ACTUAL_STORE, months)
+        .select("location_id", F.col("day").alias("date"), "tmax_c", "ingest_seq")
+        .join(keys.withColumnRenamed("day", "date"), ["location_id", "date"], "left_semi"),
+        ("location_id", "date"),
+        "ingest_seq",
+    )
+    return sc.abs_error(sc.match_actuals(fh, ah))
+
+
 def evaluation_stream(
     spark: SparkSession,
     forecast_dir: str,
@@ -321,27 +344,11 @@ def evaluation_stream(
         # The months of one batch: a handful of dates, bounded by the span it covers.
         months = [r.month for r in touched.select("month").distinct().collect()]
         keys = touched.select("location_id", "day")
-        fh = hi.latest_per_key(
-            _in_months(s, out_root, "forecast_store", FORECAST_STORE, months)
-            .join(keys, ["location_id", "day"], "left_semi")
-            .drop("day", "month"),
-            ("location_id", "provider", "run_date", "target_date", "horizon_days"),
-            "ingest_seq",
-        )
-        ah = hi.latest_per_key(
-            _in_months(s, out_root, "actual_store", ACTUAL_STORE, months)
-            .join(keys, ["location_id", "day"], "left_semi")
-            .select("location_id", F.col("day").alias("date"), "tmax_c", "ingest_seq"),
-            ("location_id", "date"),
-            "ingest_seq",
-        )
-        det = sc.abs_error(sc.match_actuals(fh, ah)).withColumn("month", _month("target_date"))
+        det = _rescored(s, out_root, months, keys).withColumn("month", _month("target_date"))
         # A batch without matches writes no files, so the schema is given.
         stored = _write_batch(det.hint("rebalance", "month"), out_root, "detailed", batch_id, ("month",))
         new = s.read.schema(DETAILED_STORE + ", month date").parquet(stored)
-        prev = _current_detailed(s, out_root, months, before=batch_id).join(
-            keys.withColumnRenamed("day", "target_date"), ["location_id", "target_date"], "left_semi"
-        )
+        prev = _current_detailed(s, out_root, months, before=batch_id, keys=keys)
         parts = [_sums(new, 1), _sums(prev, -1)]
         last_state = _latest_before(s, out_root, "sums", batch_id)
         if last_state:
@@ -363,11 +370,12 @@ def evaluation_stream(
     return _start(_feed_union(fs, obs), per_batch, checkpoint, "evaluation")
 
 
-def _current_detailed(spark: SparkSession, out_root: str, months: list | None = None, before: int | None = None):
+def _current_detailed(spark: SparkSession, out_root: str, months: list | None = None, before: int | None = None,
+                      keys: DataFrame | None = None) -> DataFrame:
     """Per (location, day), the rows of the latest batch that recomputed it.
 
-    ``months`` restricts the read to those month partitions and ``before``
-    to batches before a given one.
+    ``months`` restricts the read to those month partitions, ``before`` to
+    batches before a given one and ``keys`` to its (location, day) pairs.
     """
     if not _batches(spark, out_root, "detailed"):
         return spark.createDataFrame([], DETAILED_STORE)
@@ -381,6 +389,8 @@ def _current_detailed(spark: SparkSession, out_root: str, months: list | None =
     if before is not None:
         det = det.filter(F.col("batch_id") < before)
         touched = touched.filter(F.col("batch_id") < before)
+    if keys is not None:
+        touched = touched.join(keys, ["location_id", "day"], "left_semi")
     last = touched.groupBy("location_id", "day").agg(F.max("batch_id").alias("batch_id"))
     cur = det.join(
         last.withColumnRenamed("day", "target_date"), ["location_id", "target_date", "batch_id"], "left_semi"

@@ -65,3 +65,28 @@ def test_evaluation_stream_rescoring_equals_recompute(spark):
     assert_same_rows(st.evaluation_stream_detailed(spark, out), want)
     board = st.evaluation_stream_leaderboard(spark, out)
     assert_same_rows(board.drop("rank"), sc.provider_ranking(sc.detailed_rows(ff, of), ("horizon_days",)).drop("rank").toPandas())
+
+
+def test_rescoring_moves_each_store_once(spark, capsys):
+    root = tempfile.mkdtemp(prefix="hindcast-stream-")
+    forecasts = spark.sql(
+        "select 1L location_id, 'a' provider, date'2029-01-01' run_date, date'2029-01-02' target_date, 1 horizon_days, "
+        "double(v) tmax_c, bigint(v) ingest_seq, date'2029-01-02' day, date'2029-01-01' month from values (3), (5) t(v)"
+    )
+    actuals = spark.sql("select 1L location_id, 4.5D tmax_c, 1L ingest_seq, date'2029-01-02' day, date'2029-01-01' month")
+    for rows, part in ((forecasts, "forecast_store"), (actuals, "actual_store")):
+        st._write_batch(rows, root, part, 0, ("month",))
+    months = [r.month for r in actuals.select("month").collect()]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large stores
+    try:
+        touched = st._read_batches(spark, root, "actual_store", st.ACTUAL_STORE).select("location_id", "day")
+        rescored = st._rescored(spark, root, months, touched)
+        capsys.readouterr()
+        rescored.explain()
+        plan = capsys.readouterr().out
+        assert [(r.forecast_tmax_c, r.abs_error_c) for r in rescored.collect()] == [(5.0, 0.5)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Both stores and, for each of them, the touched days.
+    assert plan.count("Exchange hashpartitioning") == 4
