@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hindcast.llm.words import IS_SPACE, LOWER, Block, find_words, text_blocks
-from hindcast.session import job_dir
+from hindcast.session import job_dir, release_shuffles
 
 BLOCK_BYTES = 16 << 20
 # Characters that end a piece of text: . , ; : ! ? and the line breaks 0A to 0D.
@@ -100,35 +100,47 @@ def _longer(places: DataFrame, frequent: DataFrame) -> DataFrame:
         if not rows or not len(known):
             return pa.Table.from_batches([], pa_schema)
         codes = np.frombuffer(pa.decompress(rows[0]["places"], rows[0]["local"], "zstd"), np.int32)
-        local, ids = known.column("local").to_numpy(), known.column("id").to_numpy()
+        known = known.sort_by("id")
+        local, ids = known.column("place").to_numpy() & ((1 << LIST_BITS) - 1), known.column("id").to_numpy()
         number = np.full(max(int(codes.max()), int(local.max())) + 2, -1)
         number[local] = np.arange(len(ids))
         codes = number[codes]  # -1 finds the last entry, which is -1
         at = np.flatnonzero((codes[:-1] >= 0) & (codes[1:] >= 0))
-        pairs = pa.array(codes[at] * len(ids) + codes[at + 1]).dictionary_encode()
-        distinct, code = pairs.dictionary.to_numpy(), pairs.indices.to_numpy()
+        # Sorted by their ids, neighbouring rows are alike and take less room when stored and moved.
+        distinct, code, n = np.unique(codes[at] * len(ids) + codes[at + 1], return_inverse=True, return_counts=True)
         places = np.full(len(codes), -1)
         places[at] = code
         keys = {"a": pa.array(ids[distinct // len(ids)]), "b": pa.array(ids[distinct % len(ids)])}
-        return pa.Table.from_batches(_rows(rows[0]["block"], places, np.bincount(code, minlength=len(distinct)), **keys), pa_schema)
+        return pa.Table.from_batches(_rows(rows[0]["block"], places, n, **keys), pa_schema)
 
     pa_schema = pa.schema(
         [("block", pa.int64()), ("places", pa.binary()), ("local", pa.int32()), ("a", pa.int64()), ("b", pa.int64()), ("n", pa.int64())]
     )
-    return places.groupBy("block").cogroup(frequent.select("block", "local", "id").groupBy("block")).applyInArrow(join, PAIRS)
+    return places.groupBy("block").cogroup(frequent.select(F.shiftright("place", LIST_BITS).alias("block"), "place", "id").groupBy("block")).applyInArrow(join, PAIRS)
 
 
 def _frequent(phrases: DataFrame, keys: list[str], least: int) -> DataFrame:
-    """Rows of phrases found ``least`` times or more in all blocks, with that number ``f`` and an ``id``."""
+    """Phrases found ``least`` times or more in all blocks, with that number ``f`` and an ``id``.
+
+    There is a row for each block that holds the phrase; ``place`` tells the block and the place in its list.
+    """
     same = Window.partitionBy(*keys)
-    place = F.shiftleft("block", LIST_BITS) + F.col("local")
-    counted = phrases.select("block", "local", *keys, F.sum("n").over(same).alias("f"), F.min(place).over(same).alias("id"))
+    rows = phrases.select((F.shiftleft("block", LIST_BITS) + F.col("local")).alias("place"), *keys, "n")
+    counted = rows.select("place", *keys, F.sum("n").over(same).alias("f"), F.min("place").over(same).alias("id"))
     return counted.where(F.col("f") >= least)
 
 
 def _once(frequent: DataFrame) -> DataFrame:
     """Each frequent phrase once: the row of the block that gave it its id."""
-    return frequent.where(F.col("id") == F.shiftleft("block", LIST_BITS) + F.col("local")).drop("block", "local")
+    return frequent.where(F.col("id") == F.col("place")).drop("place")
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written to ``path`` and read again; what was shuffled for them is given up."""
+    rows.write.option("compression", "zstd").parquet(path)
+    stored = rows.sparkSession.read.parquet(path)  # Spark holds on to its last job, which is now this one
+    release_shuffles(rows.sparkSession)
+    return stored
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> tuple[DataFrame, list[DataFrame]]:
@@ -141,15 +153,11 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> tupl
     spark, root = docs.sparkSession, job_dir(docs.sparkSession, "phrases")
     relation, by_length, total = _word_relation(docs), [], None
     for length in range(1, longest + 1):
-        path = os.path.join(root, f"occurrences-{length}")
-        relation.write.option("compression", "zstd").parquet(path)
-        relation = spark.read.parquet(path)
+        relation = _stored(relation, os.path.join(root, f"occurrences-{length}"))
         keys = ["lang", "word"] if length == 1 else ["a", "b"]
         if length == 1:
             total = relation.where("places is null").groupBy("lang").agg(F.sum("n").alias("n"))
-        path = os.path.join(root, f"frequent-{length}")
-        _frequent(relation.where("places is null"), keys, least).write.option("compression", "zstd").parquet(path)
-        frequent = spark.read.parquet(path)
+        frequent = _stored(_frequent(relation.where("places is null"), keys, least), os.path.join(root, f"frequent-{length}"))
         counts = F.array("f")
         if length == 1:
             found = _once(frequent).select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "f", counts.alias("heads"), counts.alias("tails"))

@@ -63,3 +63,13 @@ def test_phrases_equal_plain_counting(spark, monkeypatch, seed, least, most, blo
 def test_no_documents_give_no_phrases(spark):
     got = collocations.collocations(spark.createDataFrame([], SCHEMA))
     assert got.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"] and got.collect() == []
+
+
+def test_pairs_of_a_block_stand_in_order(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "BLOCK_BYTES", 2000)
+    words = collocations._word_relation(spark.createDataFrame(sample_rows(3), SCHEMA)).localCheckpoint()
+    frequent = collocations._frequent(words.where("places is null"), ["lang", "word"], 3)
+    pairs = collocations._longer(words.where("places is not null").select("block", "places", "local"), frequent)
+    found = [tuple(r) for r in pairs.where("places is null").select("block", "local", "a", "b").collect()]
+    assert len({block for block, *_ in found}) > 1
+    assert [r[2:] for r in sorted(found)] == [r[2:] for r in sorted(found, key=lambda r: (r[0], r[2:]))]
