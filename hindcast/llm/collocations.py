@@ -11,7 +11,8 @@ at adjacent positions and pieces are apart. One step makes phrases a word longer
 
 A phrase is known by the numbers of the two frequent phrases it is made of, not by
 a hash, so counts are exact. Blocks have a bounded size, and a phrase moves once
-for each block that holds it, however common it is.
+for each block that holds it, however common it is. Nearly every pair of words in
+a text may have to be counted, so these numbers move as packed lists.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hindcast.llm.words import IS_SPACE, LOWER, Block, find_words, text_blocks
+from hindcast.llm.words import IS_SPACE, LOWER, Block, find_words, mix64, text_blocks
 from hindcast.session import job_dir, release_shuffles
 
 BLOCK_BYTES = 16 << 20
@@ -36,16 +37,31 @@ IS_BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 # Numbers of phrases: the block above, the place in its list below.
 LIST_BITS = 30
 BLOCKS_A_TASK = 1 << 13
+# Phrases that are packed or counted together.
+LIST_ROWS = 1 << 20
 
 WORDS = "block long, places binary, local int, lang string, word string, n long"
 PAIRS = "block long, places binary, local int, a long, b long, n long"
+LISTS = "list long, size long, packed binary"
+FREQUENT = "place long, a long, b long, f long, id long"
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Integers, compressed with all their first bytes together, then all second ones, and so on."""
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T)
+    return pa.compress(pa.py_buffer(planes), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed, size * width, "zstd"), np.uint8).reshape(width, size)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def _rows(block: int, places: np.ndarray, n: np.ndarray, **keys) -> Iterator[pa.RecordBatch]:
     """The occurrences of a block as one row, and its distinct phrases with their counts."""
-    codes = pa.py_buffer(places.astype(np.int32))
-    packed = pa.compress(codes, "zstd", asbytes=True)
-    size = pa.array([codes.size], pa.int32())
+    packed = _pack(places.astype(np.int32))
+    size = pa.array([len(places)], pa.int32())
     none = {name: pa.nulls(1, column.type) for name, column in keys.items()}
     yield pa.RecordBatch.from_pydict({"block": pa.array([block]), "places": pa.array([packed], pa.binary()), "local": size, **none, "n": pa.nulls(1, pa.int64())})
     columns = {"local": pa.array(np.arange(len(n), dtype=np.int32)), **keys, "n": pa.array(n.astype(np.int64))}
@@ -99,7 +115,7 @@ def _longer(places: DataFrame, frequent: DataFrame) -> DataFrame:
         rows = occurrences.to_pylist()
         if not rows or not len(known):
             return pa.Table.from_batches([], pa_schema)
-        codes = np.frombuffer(pa.decompress(rows[0]["places"], rows[0]["local"], "zstd"), np.int32)
+        codes = _unpack(rows[0]["places"], rows[0]["local"], np.int32)
         known = known.sort_by("id")
         local, ids = known.column("place").to_numpy() & ((1 << LIST_BITS) - 1), known.column("id").to_numpy()
         number = np.full(max(int(codes.max()), int(local.max())) + 2, -1)
@@ -130,6 +146,53 @@ def _frequent(phrases: DataFrame, keys: list[str], least: int) -> DataFrame:
     return counted.where(F.col("f") >= least)
 
 
+def _pair_lists(pairs: DataFrame, lists: int) -> DataFrame:
+    """``place``, ``a``, ``b`` and ``n`` of all pairs, dealt to ``lists`` lists by ``a`` and ``b``."""
+
+    def pack(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = np.stack([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
+        number = (mix64(rows[1].astype(np.uint64) ^ mix64(rows[2].astype(np.uint64))) % np.uint64(lists)).astype(np.int64)
+        order = np.argsort(number, kind="stable")
+        rows, (number, first) = rows[:, order], np.unique(number[order], return_index=True)
+        packed = []
+        for part in np.split(rows, first[1:], axis=1):
+            part[:2, 1:] = np.diff(part[:2])  # both mostly rise, in small steps
+            packed.append(_pack(part.ravel()))
+        sizes = np.diff(np.append(first, rows.shape[1]))
+        return pa.RecordBatch.from_arrays([pa.array(number), pa.array(sizes), pa.array(packed, pa.binary())], names=["list", "size", "packed"])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size >= LIST_ROWS:
+                yield pack(held)
+                held, size = [], 0
+        if size:
+            yield pack(held)
+
+    place = F.shiftleft("block", LIST_BITS) + F.col("local")
+    return pairs.select(place.alias("place"), "a", "b", "n").mapInArrow(deal, LISTS)
+
+
+def _frequent_pairs(pairs: DataFrame, least: int) -> DataFrame:
+    """Like ``_frequent``, for phrases known by two numbers."""
+
+    def count(found: pa.Table) -> pa.Table:
+        parts = [_unpack(row["packed"], 4 * row["size"], np.int64).reshape(4, -1) for row in found.to_pylist()]
+        rows = np.concatenate([np.concatenate([np.cumsum(part[:2], axis=1), part[2:]]) for part in parts], axis=1)
+        place, a, b, n = rows[:, np.lexsort((rows[2], rows[1]))]
+        first = np.flatnonzero(np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])))
+        copies = np.diff(np.append(first, len(a)))
+        f, ids = (np.repeat(x, copies) for x in (np.add.reduceat(n, first), np.minimum.reduceat(place, first)))
+        often = f >= least
+        return pa.table({name: x[often] for name, x in (("place", place), ("a", a), ("b", b), ("f", f), ("id", ids))})
+
+    lists = pairs.count() // LIST_ROWS + 1
+    return _pair_lists(pairs, lists).repartition(lists, "list").groupBy("list").applyInArrow(count, FREQUENT)
+
+
 def _once(frequent: DataFrame) -> DataFrame:
     """Each frequent phrase once: the row of the block that gave it its id."""
     return frequent.where(F.col("id") == F.col("place")).drop("place")
@@ -137,7 +200,8 @@ def _once(frequent: DataFrame) -> DataFrame:
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     """``rows`` written to ``path`` and read again; what was shuffled for them is given up."""
-    rows.write.option("compression", "zstd").parquet(path)
+    # The second version of the format stores rising numbers as their differences.
+    rows.write.option("compression", "zstd").option("parquet.writer.version", "v2").parquet(path)
     stored = rows.sparkSession.read.parquet(path)  # Spark holds on to its last job, which is now this one
     release_shuffles(rows.sparkSession)
     return stored
@@ -154,10 +218,11 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> tupl
     relation, by_length, total = _word_relation(docs), [], None
     for length in range(1, longest + 1):
         relation = _stored(relation, os.path.join(root, f"occurrences-{length}"))
-        keys = ["lang", "word"] if length == 1 else ["a", "b"]
+        phrases = relation.where("n is not null")
         if length == 1:
-            total = relation.where("places is null").groupBy("lang").agg(F.sum("n").alias("n"))
-        frequent = _stored(_frequent(relation.where("places is null"), keys, least), os.path.join(root, f"frequent-{length}"))
+            total = phrases.groupBy("lang").agg(F.sum("n").alias("n"))
+        frequent = _frequent(phrases, ["lang", "word"], least) if length == 1 else _frequent_pairs(phrases, least)
+        frequent = _stored(frequent, os.path.join(root, f"frequent-{length}"))
         counts = F.array("f")
         if length == 1:
             found = _once(frequent).select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "f", counts.alias("heads"), counts.alias("tails"))

@@ -73,3 +73,20 @@ def test_pairs_of_a_block_stand_in_order(spark, monkeypatch):
     found = [tuple(r) for r in pairs.where("places is null").select("block", "local", "a", "b").collect()]
     assert len({block for block, *_ in found}) > 1
     assert [r[2:] for r in sorted(found)] == [r[2:] for r in sorted(found, key=lambda r: (r[0], r[2:]))]
+
+
+def test_pairs_move_in_few_bytes_and_are_counted_exactly(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "LIST_ROWS", 4000)
+    rng = random.Random(4)
+    rows = [(block, local, a, rng.randrange(3000), rng.randint(1, 3)) for block in range(4) for local, a in enumerate(sorted(rng.choices(range(900), k=5000)))]
+    rows += [(block, 5000, 7, 3001, 2) for block in (3, 1, 2)]
+    pairs = spark.createDataFrame(rows, "block long, local int, a long, b long, n long").repartition(2).sortWithinPartitions("block", "local")
+    lists = collocations._pair_lists(pairs, 6).collect()
+    assert len({r["list"] for r in lists}) == 6 and sum(r["size"] for r in lists) == len(rows)
+    assert sum(len(r["packed"]) for r in lists) < 8 * len(rows)
+    f, ids = Counter(), {}
+    for block, local, a, b, n in rows:
+        f[a, b] += n
+        ids[a, b] = min(ids.get((a, b), 1 << 62), (block << collocations.LIST_BITS) + local)
+    want = [((block << collocations.LIST_BITS) + local, a, b, f[a, b], ids[a, b]) for block, local, a, b, _ in rows if f[a, b] >= 4]
+    assert want and sorted(map(tuple, collocations._frequent_pairs(pairs, 4).collect())) == sorted(want)
