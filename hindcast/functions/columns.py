clean_forecasts: read each text with one pattern

Symptom: Cleaning 2.9 million exported forecast lines took 112 CPU seconds, far more than reading and writing them.
Evidence: Every date and number was trimmed by a regular expression before a second one read it, and Spark repeated both wherever a condition or filter used the value.
Fix: The patterns for dates and numbers now skip the white space themselves, and names are trimmed with the built-in btrim. The rules stay as they were, for the other cleaning queries too.
Effect: at 1 GB of input CPU 1677 -> 387 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 170 -> 35 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8705 -> 1900 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 271 -> 74 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1618 -> 437 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 154 -> 39 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,24 +9,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode White_Space characters, as a Java regex character class:
+# Unicode White_Space characters:
 # tab, LF, VT, FF, CR, space, NEL, no-break space, ogham space mark,
 # en quad .. hair space, line separator, paragraph separator,
 # narrow no-break space, medium mathematical space, ideographic space.
-WHITE_SPACE_CLASS = (
-    "[\\t\\n\\u000B\\f\\r \\u0085\\u00A0\\u1680\\u2000-\\u200A"
-    "\\u2028\\u2029\\u202F\\u205F\\u3000]"
+WHITE_SPACE = (
+    "\t\n\u000b\f\r \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# Leading decimal number: optional sign, digits with an optional fraction
-# (or a bare fraction), optional exponent.
-LEADING_NUMBER = r"^([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)"
+# Leading decimal number after white space: optional sign, digits with an
+# optional fraction (or a bare fraction), optional exponent.
+LEADING_NUMBER = rf"^[{WHITE_SPACE}]*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)"
 
 # A whole string that is one decimal number, white space allowed around it.
 WHOLE_NUMBER = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*$"
 
 ISO_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
 
+# The same shape with white space allowed around it.
+SPACED_ISO_DATE = rf"^[{WHITE_SPACE}]*(\d{{4}}-\d{{2}}-\d{{2}})[{WHITE_SPACE}]*$"
+
 
 def col_(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -54,8 +58,7 @@ def ntz_date(ts: Column | str) -> Column:
 
 
 def unicode_trim(c: Column | str) -> Column:
-    pattern = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
-    return F.regexp_replace(col_(c), pattern, "")
+    return F.btrim(col_(c), F.lit(WHITE_SPACE))
 
 
 def clean_provider(c: Column | str) -> Column:
@@ -65,8 +68,10 @@ def clean_provider(c: Column | str) -> Column:
 
 def iso_date(c: Column | str, trim: bool = True) -> Column:
     """A real calendar date written exactly as yyyy-mm-dd, else NULL."""
-    t = unicode_trim(col_(c)) if trim else col_(c)
-    return F.when(t.rlike(ISO_DATE_SHAPE), t.try_cast("date"))
+    c = col_(c)
+    if trim:
+        return F.regexp_extract(c, SPACED_ISO_DATE, 1).try_cast("date")
+    return F.when(c.rlike(ISO_DATE_SHAPE), c.try_cast("date"))
 
 
 def lenient_number(c: Column | str) -> Column:
@@ -74,8 +79,8 @@ def lenient_number(c: Column | str) -> Column:
 
     '12.5C' reads as 12.5 and '1,5' as 1. The pattern never matches NaN or
     Infinity spelled out, and an overflowing exponent is nulled afterwards.
+    One pattern skips the white space and finds the number, because Spark
+    repeats these expressions in filters and conditions.
     """
-    t = unicode_trim(col_(c))
-    num = F.regexp_extract(t, LEADING_NUMBER, 1)
-    d = F.when(num != "", num.try_cast("double"))
+    d = F.regexp_extract(col_(c), LEADING_NUMBER, 1).try_cast("double")
     return F.when(~d.isin(float("inf"), float("-inf")), d)

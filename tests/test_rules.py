@@ -97,6 +97,37 @@ def test_lenient_numbers_and_dates(spark):
     assert [r.x for r in dates.select(iso_date("d").alias("x")).collect()] == [None, None, dt.date(2029, 1, 1), None]
 
 
+def test_cleaning_reads_each_text_with_one_pattern(spark, capsys):
+    # Invented export text, with every kind of white space around it.
+    spaces = "\t\n\u000b\f\r \u0085\u00a0\u1680\u2000\u2003\u200a\u2028\u2029\u202f\u205f\u3000"
+    rows = [
+        ("1", f"{spaces}\u00c9 A{spaces}", f"{spaces}2029-01-01\n", f"2029-01-02{spaces}", f"{spaces}3", f"{spaces}1.5C{spaces}"),
+        ("2", "b", None, "2029-01-02", None, "-1e1"),
+        ("2", "b", None, "2029-01-02", None, "-1e1"),
+        ("3", "\u200bc", "2029-1-1", "2029-01-02", "", "0x1p3"),
+        ("4", None, "2029-01-01", "2029-01-02", "1", "1"),
+        ("5", spaces, "2029-01-01", "2029-01-02", "1", "1"),
+        ("6", "d", "2029-01-01", "2029-02-30", "1", "1"),
+        ("7", "d", "2029-01-01", None, "1", "1"),
+        ("8", "d", "2029-01-01", "2029-01-02", "1", "-1e999"),
+        ("9", "d", "2029-01-01", "2029-01-02", "1", None),
+    ]
+    text = spark.createDataFrame(rows, "id string, provider string, run_date string, target_date string, "
+                                 "horizon_days string, tmax_c string")
+    clean = cl.clean_forecasts(text)
+    day = dt.date(2029, 1, 2)
+    assert sorted(map(tuple, clean.collect()), key=lambda r: r[0]) == [
+        ("1", "\u00e9 a", dt.date(2029, 1, 1), day, 3.0, 1.5),
+        ("2", "b", None, day, None, -10.0),
+        ("2", "b", None, day, None, -10.0),
+        ("3", "\u200bc", None, day, None, 0.0),
+    ]
+    capsys.readouterr()
+    clean.explain()
+    # A second pattern to trim the text would run again for each use of a column.
+    assert "regexp_replace" not in capsys.readouterr().out
+
+
 def test_stored_error_is_trusted(spark):
     # Invented export lines.
     rows = [(1, 1, " P\t", "2030-03-01", "2030-03-04", "10", "12", "9"), (2, 1, "p", "", "2030-03-04", "10", "12", "")]
